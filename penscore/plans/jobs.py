@@ -35,8 +35,17 @@ from penscore.spec import (
 )
 
 ALL_METRICS = (CUSTOMER_RATING, REASSIGN_RATE, CANCEL_RATE, PLAGIARISM_RATE, FINE_RATE)
-# Buckets of writers used to number new history rows without one task per metric.
-ID_BUCKETS = 64
+# Writers are numbered within blocks of this many consecutive writer ids, so
+# no numbering window holds more rows than this, whatever the data size.
+ID_BLOCK = 65_536
+
+
+def number_new_rows(rows: DataFrame, base: int, by_cutoff: bool = False) -> DataFrame:
+    """Ids above ``base`` in (metric, [cutoff,] writer) order, assigned in parallel."""
+    if by_cutoff:
+        return H.assign_ids(rows, base, key=["metrics_id", "k"], order=["writer_id"])
+    blocked = rows.withColumn("_block", F.floor(F.col("writer_id") / F.lit(ID_BLOCK)))
+    return H.assign_ids(blocked, base, key=["metrics_id", "_block"], order=["writer_id"]).drop("_block")
 
 
 def min_obs_column(min_obs_count: int | Mapping[int, int]) -> int | Column:
@@ -66,12 +75,7 @@ def store_scores(
     stored = H.latest_scores(history.read())
     changed = H.changed_scores(scores.select(*SCORE_COLUMNS), stored)
     base = history.max_id()
-    numbered = H.assign_ids(
-        changed.withColumn("_bucket", F.pmod(F.xxhash64("writer_id"), F.lit(ID_BUCKETS))),
-        base,
-        key=["metrics_id", "_bucket"],
-        order=["writer_id"],
-    )
+    numbered = number_new_rows(changed, base)
     stamp = ts_lit(as_of) if as_of is not None else F.lit(None).cast(TimestampNTZType())
     appended = history.append(numbered.select(*HISTORY_COLUMNS, stamp.alias("as_of")))
     summaries.upsert(metric_summary(scores, min_obs_column(min_obs_count), names=names, threshold=threshold))
@@ -134,7 +138,7 @@ def backfill(
         events = events.where(F.col("as_of") < ts_lit(until))
     seed = H.latest_scores(history.read())
     kept = H.fold_changes(events, seed, order="k")
-    numbered = H.assign_ids(kept, history.max_id(), key=["metrics_id", "k"], order=["writer_id"])
+    numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)
     appended = history.append(numbered.select(*HISTORY_COLUMNS, "as_of"))
     if until is None:
         final = final_cutoff_scores(obs, period)

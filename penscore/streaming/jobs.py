@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegerType, StructType
 from penscore.operators import history as H
 from penscore.operators import observations as O
 from penscore.operators.scoring import writer_scores
+from penscore.plans.jobs import number_new_rows
 from penscore.session import apply_job_conf, scratch_path
 from penscore.sources.schemas import TABLE_SCHEMAS
 from penscore.sources.stores import HistoryStore, _FileSystem
@@ -204,12 +205,7 @@ def run_change_history(spark: SparkSession, scores: DataFrame, history: HistoryS
     def each(batch: DataFrame, batch_id: int) -> None:
         stored = H.latest_scores(history.read())
         changed = H.changed_scores(batch.select(*SCORE_COLUMNS), stored)
-        numbered = H.assign_ids(
-            changed.withColumn("result_bucket", F.pmod(F.xxhash64("writer_id"), F.lit(64))),
-            history.max_id(),
-            key=["metrics_id", "result_bucket"],
-            order=["writer_id"],
-        )
+        numbered = number_new_rows(changed, history.max_id())
         history.append(numbered.select(*HISTORY_COLUMNS))
 
     q = (
