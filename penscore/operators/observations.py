@@ -239,7 +239,7 @@ def plagiarism_rate(
     """1 if the first checked complete revision matched >= 10 percent, per (order, uploader).
 
     Per group the least (revision_id, updated_at, external_percent) combination
-    decides. Reports are first reduced to the least one per revision and the
+    decides, a missing date ranking after every date. Reports are first reduced to the least one per revision and the
     products act only as an existence test, so the product and report fan-out
     never reaches the final shuffle.
     """
@@ -253,15 +253,27 @@ def plagiarism_rate(
         (F.col("r.order_id") == F.col("p.order_id")) & complete_enough(rules),
         "left_semi",
     )
+    # A report without a date loses to any dated report of the same revision.
     reports = (
         tables["similarity_reports"]
         .where(F.col("external_percent").isNotNull())
         .groupBy("revision_id")
-        .agg(F.min(F.struct("updated_at", "external_percent")).alias("rep"))
+        .agg(
+            F.min(
+                F.struct(F.col("updated_at").isNull().alias("undated"), "updated_at", "external_percent")
+            ).alias("rep")
+        )
     )
     checked = rev.join(reports, "revision_id")
     best = checked.groupBy("order_id", "upload_user_id").agg(
-        F.min(F.struct("revision_id", F.col("rep.updated_at").alias("updated_at"), F.col("rep.external_percent").alias("external_percent"))).alias("b")
+        F.min(
+            F.struct(
+                "revision_id",
+                F.col("rep.undated").alias("undated"),
+                F.col("rep.updated_at").alias("updated_at"),
+                F.col("rep.external_percent").alias("external_percent"),
+            )
+        ).alias("b")
     )
     value = F.when(F.col("b.external_percent") >= rules.plagiarism_percent, F.lit(1.0)).otherwise(F.lit(0.0))
     return best.select(*_obs("order_id", "upload_user_id", F.col("b.updated_at"), value))
