@@ -119,15 +119,16 @@ def scores_as_of(
 
     Equals scoring each prefix separately and keeping writers whose prefix
     grew. Per bucket the count, mean and centred second moment are computed
-    by Spark; the running merge shifts by a per-writer constant (the least
+    by Spark; the running merge shifts by a per-writer constant (the first
     bucket mean) so that sums of squares do not cancel.
     """
     buckets = bucket_observations(obs, period, include_tail)
     m = _bucket_moments(buckets)
     keys = ["metrics_id", "writer_id"]
     run = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    shift = F.min("_mean").over(whole)
+    # The first non-NULL bucket mean: constant for every row that has data
+    # before it, and computed in the same sorted pass as the sums.
+    shift = F.first("_mean", ignorenulls=True).over(run)
     d = F.col("_mean") - F.col("_shift")
     staged = m.withColumn("_shift", F.coalesce(shift, F.lit(0.0))).select(
         "*",

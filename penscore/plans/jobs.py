@@ -19,7 +19,7 @@ from penscore.operators import history as H
 from penscore.operators.observations import all_observations
 from penscore.operators.replay import HOUR, final_cutoff_scores, scores_as_of
 from penscore.operators.scoring import metric_summary, require_observation_columns, writer_scores
-from penscore.sources.stores import HistoryStore, SummaryStore
+from penscore.sources.stores import HistoryStore, SummaryStore, materialize
 from penscore.sources.tables import Tables
 from penscore.spec import (
     BAN_THRESHOLD,
@@ -127,6 +127,8 @@ def backfill(
     if obs is None:
         obs = all_observations(tables, date_start, None, metrics)
     require_observation_columns(obs)
+    # Read by the bounds, the score changes and the final summary.
+    obs = materialize(obs, "backfill_observations")
     events = scores_as_of(obs, period)
     done = last_stored_cutoffs(history)
     if done is not None:

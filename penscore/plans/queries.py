@@ -25,7 +25,7 @@ from penscore.operators.scoring import writer_scores as _writer_scores
 from penscore.plans import custom, jobs
 from penscore.session import apply_job_conf, scratch_path
 from penscore.sources.schemas import SOURCE_TABLES
-from penscore.sources.stores import HistoryStore, SummaryStore
+from penscore.sources.stores import HistoryStore, SummaryStore, materialize
 from penscore.sources.tables import Tables, load_report
 from penscore.spec import (
     CANCEL_RATE,
@@ -223,7 +223,8 @@ def writer_top_quantile(spark, tables_dir):
 
 
 def _obs(spark, tables_dir):
-    return O.all_observations(_tables(spark, tables_dir), DATE_START)
+    """All observations, materialized once: every replay reads them in several branches."""
+    return materialize(O.all_observations(_tables(spark, tables_dir), DATE_START), "observations")
 
 
 def replay_bounds(spark, tables_dir):
@@ -254,13 +255,19 @@ def daily_scores_as_of(spark, tables_dir):
     return R.scores_as_of(_obs(spark, tables_dir), R.DAY).select(*_REPLAY_COLUMNS)
 
 
+def _summary_series(spark, tables_dir):
+    obs = _obs(spark, tables_dir)
+    events = materialize(R.scores_as_of(obs, R.HOUR, keep_std=True), "score_changes")
+    return _summaries_as_of(obs, R.HOUR, MIN_OBS, events=events)
+
+
 def summaries_as_of(spark, tables_dir):
-    return _summaries_as_of(_obs(spark, tables_dir), R.HOUR, MIN_OBS)
+    return _summary_series(spark, tables_dir)
 
 
 def approx_summaries_as_of(spark, tables_dir):
     """The summary series; the exact sweep is linear in score changes, so it is used as is."""
-    return _summaries_as_of(_obs(spark, tables_dir), R.HOUR, MIN_OBS)
+    return _summary_series(spark, tables_dir)
 
 
 def final_snapshot_summary(spark, tables_dir):

@@ -45,6 +45,16 @@ class _FileSystem:
             return False
         return any(not s.getPath().getName().startswith(("_", ".")) for s in self.fs.listStatus(p))
 
+    def has_parquet_files(self, path: str) -> bool:
+        p = self._Path(path)
+        if not self.fs.exists(p):
+            return False
+        it = self.fs.listFiles(p, True)
+        while it.hasNext():
+            if it.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
@@ -56,6 +66,21 @@ class _FileSystem:
         self.fs.delete(self._Path(path), True)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, its lineage is cut (a lost executor re-reads files instead
+    of recomputing the joins), and the read-back carries size statistics for
+    the optimizer.
+    """
+    from penscore.session import scratch_path
+
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _as_frame(spark: SparkSession, base: str | DataFrame | None, schema: StructType) -> DataFrame | None:
     if base is None:
         return None
@@ -111,8 +136,7 @@ class HistoryStore:
         run_id = "r" + uuid.uuid4().hex
         staging = f"{self.path}/_staging/run={run_id}"
         rows.write.mode("errorifexists").partitionBy("metrics_id").parquet(staging)
-        written = self.spark.read.parquet(staging)
-        if written.limit(1).count() == 0:
+        if not self._fs.has_parquet_files(staging):
             self._fs.delete(staging)
             return self.spark.createDataFrame([], STORED_HISTORY_SCHEMA)
         self._fs.mkdirs(self.path)
