@@ -34,6 +34,8 @@ from penscore.sources.tables import Tables
 from penscore.spec import CANCEL_RATE, DEFAULT_DATE_START, HISTORY_COLUMNS, SCORE_COLUMNS
 
 RESULT_BUCKETS = 16
+# Width of the id ranges that bucket order-keyed results.
+ORDER_BUCKET_WIDTH = 1 << 20
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -50,11 +52,30 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def upsert_by_key(batch: DataFrame, result_path: str, keys: Sequence[str], buckets: int = RESULT_BUCKETS) -> None:
-    """Replace the rows of ``batch``'s keys in a bucketed Parquet table (NULL keys match)."""
+def id_range_bucket(column: str, width: int = ORDER_BUCKET_WIDTH) -> Column:
+    """Buckets of consecutive ids: new orders land in the newest buckets only."""
+    return F.floor(F.col(column) / F.lit(width)).cast(IntegerType())
+
+
+def upsert_by_key(
+    batch: DataFrame,
+    result_path: str,
+    keys: Sequence[str],
+    buckets: int = RESULT_BUCKETS,
+    bucket_by: Column | None = None,
+) -> None:
+    """Replace the rows of ``batch``'s keys in a bucketed Parquet table (NULL keys match).
+
+    Only the buckets the batch touches are rewritten. ``bucket_by`` overrides
+    the default hash buckets, for example with id ranges for keys that grow
+    over time.
+    """
     spark = batch.sparkSession
     fs = _FileSystem(spark, result_path)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast(IntegerType())
+    if bucket_by is None:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast(IntegerType())
+    else:
+        bucket = F.coalesce(bucket_by, F.lit(-1))
     new = batch.withColumn("result_bucket", bucket)
     merged = new
     if fs.has_data(result_path):
@@ -82,14 +103,16 @@ def read_result(spark: SparkSession, result_path: str, schema: StructType) -> Da
     return spark.read.parquet(result_path).drop("result_bucket")
 
 
-def run_to_completion(frame: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str) -> DataFrame:
+def run_to_completion(
+    frame: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str, bucket_by: Column | None = None
+) -> DataFrame:
     """Run an update-mode aggregate until its sources are drained, upserting each batch.
 
     Returns the result table as stored.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, result_path, keys)
+        upsert_by_key(batch, result_path, keys, bucket_by=bucket_by)
 
     q = (
         frame.writeStream.outputMode("update")
@@ -126,7 +149,9 @@ def customer_rating_latest_stream(ratings: DataFrame, tables: Tables, date_start
 
 
 def run_customer_rating_observations(spark: SparkSession, ratings: DataFrame, tables: Tables, result_path: str, checkpoint: str) -> DataFrame:
-    out = run_to_completion(customer_rating_latest_stream(ratings, tables), ["order_id", "writer_id"], result_path, checkpoint)
+    out = run_to_completion(
+        customer_rating_latest_stream(ratings, tables), ["order_id", "writer_id"], result_path, checkpoint, id_range_bucket("order_id")
+    )
     return out.select("order_id", "writer_id", "date_observation", "metrics_value")
 
 
@@ -186,7 +211,9 @@ def resolve_fine_partials(partials: DataFrame) -> DataFrame:
 
 def run_fine_observations(spark: SparkSession, orders: DataFrame, transactions: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
     """Keeps the per-order partials current; observations are resolved on read."""
-    partials = run_to_completion(fine_partials_stream(orders, transactions), ["order_id"], result_path, checkpoint)
+    partials = run_to_completion(
+        fine_partials_stream(orders, transactions), ["order_id"], result_path, checkpoint, id_range_bucket("order_id")
+    )
     return resolve_fine_partials(partials)
 
 
