@@ -29,6 +29,9 @@ from penscore.spec import (
 )
 
 QUANTILES = (0.5, 0.2, 0.8)
+# Value-range buckets per group for exact quantiles; each bucket's window
+# holds about 1/QUANTILE_BUCKETS of a group's distinct values.
+QUANTILE_BUCKETS = 64
 
 
 def require_observation_columns(obs: DataFrame) -> None:
@@ -99,18 +102,101 @@ def _name_column(names: Mapping[int, str] | None) -> Column:
     return expr
 
 
-def summary_aggregates(min_obs_count: int, approx_accuracy: int | None = None) -> list[Column]:
-    ok = F.col("observation_count") >= F.lit(min_obs_count)
+def summary_aggregates(min_obs_count: int | Column, approx_accuracy: int | None = None, with_quantiles: bool = True) -> list[Column]:
+    ok = F.col("observation_count") >= (min_obs_count if isinstance(min_obs_count, Column) else F.lit(min_obs_count))
     v = F.col("metrics_value")
+    out = [
+        F.stddev_samp(F.when(ok, v)).alias("std_mean"),
+        F.avg(F.when(ok, F.col("metrics_value_std"))).alias("mean_std"),
+    ]
+    if not with_quantiles:
+        return out
     if approx_accuracy is None:
         q = F.percentile(v, F.array(*[F.lit(p) for p in QUANTILES]))
     else:
         q = F.percentile_approx(v, F.array(*[F.lit(p) for p in QUANTILES]), approx_accuracy)
-    return [
-        q.alias("q"),
-        F.stddev_samp(F.when(ok, v)).alias("std_mean"),
-        F.avg(F.when(ok, F.col("metrics_value_std"))).alias("mean_std"),
-    ]
+    return [q.alias("q"), *out]
+
+
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str = "metrics_value", buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Each distinct non-NULL ``value`` per ``keys`` group with its rank range.
+
+    Rows: ``keys``, ``_v`` (the value), ``_n`` (its count), ``_end`` (values
+    at most ``_v``; the value holds 0-based ranks ``_end - _n`` up to
+    ``_end``) and ``_total`` (non-NULL values in the group). No task holds a
+    whole group: values are reduced to (value, count) pairs, cut into
+    value-range buckets at approximate quantiles, and written once to the
+    checkpoint folder so that bucket ids stay fixed if a stage is
+    recomputed. A running count inside each bucket plus the sizes of the
+    buckets below it gives the rank range. A value shared by many rows is one
+    row from the first step on.
+    """
+    from penscore.sources.stores import materialize
+
+    if buckets < 2:
+        raise ValueError("buckets must be at least 2")
+    keys = list(keys)
+    vals = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).cast(DoubleType()).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    fracs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = vals.groupBy(*keys).agg(F.percentile_approx("_v", fracs, 10_000).alias("_b"))
+    bucket = F.size(F.filter(F.col("_b"), lambda x: x < F.col("_v")))
+    staged = materialize(
+        vals.join(bounds, keys).select(*keys, "_v", "_n", bucket.alias("_bucket")), "value_rank_buckets"
+    )
+
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = staged.select(*keys, "_bucket", "_v", "_n", F.sum("_n").over(within).alias("_upto"))
+    sizes = staged.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bn"))
+    below = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_bn").over(below), F.lit(0)).alias("_off"),
+        F.sum("_bn").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    return ranked.join(offsets, [*keys, "_bucket"]).select(
+        *keys, "_v", "_n", (F.col("_off") + F.col("_upto")).alias("_end"), "_total"
+    )
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str = "metrics_value",
+    probs: Sequence[float] = QUANTILES,
+    buckets: int = QUANTILE_BUCKETS,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys`` group, as Spark's ``percentile``.
+
+    Returns ``keys`` and ``q`` (an array in ``probs`` order), interpolated
+    linearly at p * (n - 1); NULL values are skipped and a group with no
+    value has no row. Ranks come from ``value_ranks``, so no task holds a
+    whole group; a conditional ``max`` (combined map-side) picks the values
+    at the needed ranks.
+    """
+    keys = list(keys)
+    located = value_ranks(df, keys, value, buckets)
+    end = F.col("_end")
+    start = end - F.col("_n")
+
+    def position(p: float) -> Column:
+        return F.lit(float(p)) * (F.col("_total") - 1).cast(DoubleType())
+
+    picks = []
+    for i, p in enumerate(probs):
+        for side, r in (("lo", F.floor(position(p))), ("hi", F.ceil(position(p)))):
+            picks.append(F.max(F.when((start <= r) & (r < end), F.col("_v"))).alias(f"_{side}{i}"))
+    found = located.groupBy(*keys).agg(F.max("_total").alias("_total"), *picks)
+    q = []
+    for i, p in enumerate(probs):
+        pos, v_lo, v_hi = position(p), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        q.append(F.when((lo == hi) | (v_lo == v_hi), v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi))
+    return found.select(*keys, F.array(*q).alias("q"))
 
 
 def finish_summary(agg: DataFrame, names: Mapping[int, str] | None = None, threshold: float = BAN_THRESHOLD, with_name: bool = True) -> DataFrame:
@@ -144,15 +230,20 @@ def metric_summary(
 ) -> DataFrame:
     """One summary row per metric (and per ``group`` column) that has writers.
 
-    Quantiles are exact (``percentile``, linear interpolation at p * (n - 1)),
-    whose per-metric state is the set of distinct scores, bounded by the
-    number of writers. With ``approx_accuracy`` they come from
-    ``percentile_approx`` (rank error about 1 / accuracy) instead.
-    ``scores`` must come from ``writer_scores(..., keep_std=True)``.
+    Quantiles are exact (``exact_quantiles``: linear interpolation at
+    p * (n - 1), computed without holding a metric's scores in one task).
+    With ``approx_accuracy`` they come from ``percentile_approx`` (rank
+    error about 1 / accuracy) instead. ``scores`` must come from
+    ``writer_scores(..., keep_std=True)``.
     """
     if "metrics_value_std" not in scores.columns:
         raise ValueError("scores need metrics_value_std; use writer_scores(keep_std=True)")
-    agg = scores.groupBy("metrics_id", *group).agg(*summary_aggregates(min_obs_count, approx_accuracy))
+    keys = ["metrics_id", *group]
+    if approx_accuracy is not None:
+        agg = scores.groupBy(*keys).agg(*summary_aggregates(min_obs_count, approx_accuracy))
+    else:
+        spread = scores.groupBy(*keys).agg(*summary_aggregates(min_obs_count, with_quantiles=False))
+        agg = spread.join(exact_quantiles(scores, keys), keys, "left")
     return finish_summary(agg, names, threshold)
 
 
@@ -161,18 +252,13 @@ def population_share(scores: DataFrame) -> DataFrame:
 
     The share is the fraction of the metric's non-NULL scores that are at most
     the writer's own (a cumulative distribution); NULL scores get NULL. Ranks
-    are taken over distinct scores, so the per-metric window holds one row per
-    distinct score rather than one per writer.
+    come from ``value_ranks``, so no task holds a metric's whole population.
     """
-    vals = scores.where(F.col("metrics_value").isNotNull()).groupBy("metrics_id", "metrics_value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    upto = Window.partitionBy("metrics_id").orderBy("metrics_value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("metrics_id")
-    share = vals.select(
-        "metrics_id",
-        "metrics_value",
-        (F.sum("_n").over(upto) / F.sum("_n").over(whole)).alias("_share"),
+    share = value_ranks(scores, ["metrics_id"]).select(
+        F.col("metrics_id").alias("_mid"),
+        F.col("_v").alias("_value"),
+        (F.col("_end") / F.col("_total")).alias("_share"),
     )
-    out = scores.join(share, ["metrics_id", "metrics_value"], "left")
+    same = (F.col("metrics_id") == F.col("_mid")) & (F.col("metrics_value").cast(DoubleType()) == F.col("_value"))
+    out = scores.join(share, same, "left").drop("_mid", "_value")
     return out.withColumn("top_quantile", F.col("_share").cast(DoubleType())).drop("_share")

@@ -202,3 +202,26 @@ def test_no_python_udf_outside_the_summary_sweep(spark, small_dir):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     plan = F.broadcast(R.replay_bounds(obs))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("buckets", [2, 4])
+def test_exact_quantiles_equal_percentile(spark, buckets):
+    # Made-up scores: repeats, NULLs, a one-value group, an all-NULL group and
+    # a group where one value holds a third of the rows.
+    rnd = random.Random(7)
+    rows = [(1, rnd.choice([0.0, 0.25, 0.5, 1.0, None])) for _ in range(60)]
+    rows += [(2, float(rnd.randint(0, 500)) / 7) for _ in range(90)]
+    rows += [(3, 4.5), (4, None), (4, None)]
+    rows += [(5, 1.0)] * 40 + [(5, rnd.random()) for _ in range(80)]
+    df = spark.createDataFrame(rows, "metrics_id int, metrics_value double")
+    want = {
+        r.metrics_id: r.q
+        for r in df.groupBy("metrics_id")
+        .agg(F.percentile("metrics_value", F.array(*[F.lit(p) for p in S.QUANTILES])).alias("q"))
+        .collect()
+    }
+    got = {r.metrics_id: r.q for r in S.exact_quantiles(df, ["metrics_id"], buckets=buckets).collect()}
+    assert want.pop(4) is None and 4 not in got
+    assert sorted(got) == sorted(want)
+    for mid, q in want.items():
+        assert all(close(a, b) for a, b in zip(got[mid], q)), mid
