@@ -242,8 +242,15 @@ def metric_summary(
     if approx_accuracy is not None:
         agg = scores.groupBy(*keys).agg(*summary_aggregates(min_obs_count, approx_accuracy))
     else:
-        spread = scores.groupBy(*keys).agg(*summary_aggregates(min_obs_count, with_quantiles=False))
-        agg = spread.join(exact_quantiles(scores, keys), keys, "left")
+        from penscore.sources.stores import materialize
+
+        # Both branches read the scores; write them once so the scoring plan
+        # runs once and a lost executor re-reads files.
+        base = materialize(
+            scores.select(*keys, "metrics_value", "observation_count", "metrics_value_std"), "summary_scores"
+        )
+        spread = base.groupBy(*keys).agg(*summary_aggregates(min_obs_count, with_quantiles=False))
+        agg = spread.join(exact_quantiles(base, keys), keys, "left")
     return finish_summary(agg, names, threshold)
 
 
