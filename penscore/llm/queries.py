@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penscore.llm import digest_index, mixing, near_duplicates
+from penscore.llm import digest_index, language, mixing, near_duplicates, packing
 from penscore.session import scratch_path
 
 
@@ -32,3 +34,29 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document, and where in training."""
     plan = mixing.assign_positions(_documents(spark, tables_dir))
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
+
+
+def _training_rows(docs: DataFrame, folds: int, held_out: int) -> tuple[DataFrame, Column]:
+    """Documents that a model may learn from, and whether a row is held out."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return docs.where(fold != held_out), (fold == held_out).alias("held_out")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens.
+
+    The tokenizer file is read from the folder that TOKENIZER_DIR names.
+    """
+    packed = packing.pack_documents(_documents(spark, tables_dir), os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    return packed.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from a network trained on two thirds of the labelled ones."""
+    docs = _documents(spark, tables_dir)
+    training, held_out = _training_rows(docs, 3, 1)
+    found = language.identify(docs, language.fit(training))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out, "lang_pred", "score")

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penscore.llm import digest_index, mixing, near_duplicates
+from penscore.llm import digest_index, language, mixing, near_duplicates, packing
 from penscore.session import scratch_path
+from penscore.sources.stores import materialize
+
+
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents written in some language: those without any letter go."""
+    found = language.identify(docs, language.fit(docs))
+    rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("id").alias("rejected_id"))
+    rejected = materialize(rejected, "rejected_documents")
+    return docs.join(rejected, docs["doc_id"] == F.col("rejected_id"), "left_anti")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -24,3 +35,11 @@ def distinct_content(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents repeated and ordered by the training curriculum."""
     return mixing.mix(docs)
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Training sequences of 2,048 tokens, one row per piece of a document.
+
+    The tokenizer file is read from the folder that TOKENIZER_DIR names.
+    """
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
