@@ -7,8 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penscore.llm import digest_index, language, mixing, near_duplicates, packing
+from penscore.llm import (
+    archive,
+    digest_index,
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    toxicity,
+)
 from penscore.session import scratch_path
+from penscore.sources.stores import materialize
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +70,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     training, held_out = _training_rows(docs, 3, 1)
     found = language.identify(docs, language.fit(training))
     return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out, "lang_pred", "score")
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    return scored.withColumnRenamed("id", "doc_id").select("doc_id", held_out, "score", predicted)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labels."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    training, held_out = _training_rows(labels, 3, 1)
+    measured = materialize(quality.measures(_documents(spark, tables_dir)), "document_measures")
+    return _predictions(quality.score(measured, quality.fit(measured, training)), held_out)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    training, held_out = _training_rows(labels, 5, 0)
+    return _predictions(toxicity.score(docs, toxicity.fit(docs, training)), held_out)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to compressed archives, then read the records back."""
+    path = scratch_path(spark, "web_archives")
+    archive.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
+    return archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

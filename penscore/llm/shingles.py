@@ -41,26 +41,38 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(ups, dtype=np.uint64), np.cumprod(downs, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and for each text the index of its first word (n + 1 values)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (n + 1 values)."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~SPACE[data]
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    last = inside.copy()
     last[:-1] &= ~inside[1:]
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < n)]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    ups, downs = _powers(1 << max(20, int(n - 1).bit_length()))
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * ups[:n], out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * downs[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+class SpanHasher:
+    """Hashes of byte ranges of one block, each in constant time from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        ups, self.downs = _powers(1 << max(20, len(data).bit_length()))
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values()[data] * ups[: len(data)], out=self.total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums = (self.total[ends] - self.total[starts]) * self.downs[starts]
+        return mixed(sums + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and for each text the index of its first word (n + 1 values)."""
+    starts, ends, begins = word_spans(data, offsets)
+    return SpanHasher(data)(starts, ends), begins
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
