@@ -15,6 +15,7 @@ from penscore.llm import (
     near_duplicates,
     packing,
     quality,
+    repeated_passages,
     toxicity,
 )
 from penscore.session import scratch_path
@@ -97,3 +98,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "web_archives")
     archive.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
     return archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes seen earlier are removed."""
+    found = repeated_passages.remove_repeats(_documents(spark, tables_dir))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -26,10 +26,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -59,10 +60,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 class SpanHasher:
     """Hashes of byte ranges of one block, each in constant time from running sums."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, fold_case: bool = True):
         ups, self.downs = _powers(1 << max(20, len(data).bit_length()))
         self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values()[data] * ups[: len(data)], out=self.total[1:])
+        np.cumsum(_byte_values(fold_case)[data] * ups[: len(data)], out=self.total[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums = (self.total[ends] - self.total[starts]) * self.downs[starts]
