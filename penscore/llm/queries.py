@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from penscore.llm import (
     archive,
     digest_index,
+    fingerprints,
     language,
     mixing,
     near_duplicates,
@@ -106,3 +107,12 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How like each document's fingerprint is to that of an edited version and of the next document."""
+    found = fingerprints.compare_versions(_documents(spark, tables_dir))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        "edited_fingerprint", "near_edited", "near_next",
+    )
