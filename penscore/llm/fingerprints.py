@@ -24,6 +24,8 @@ document is its own successor. An empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ from pyspark.sql import functions as F
 from penscore.sources.stores import materialize
 
 ROWS = 3
-CELLS = 16
-LARGER = (64, 256)
+# Cells in a row of the first table and of those for retries.
+TABLES = (16, 64, 256)
 PEEL_ROUNDS = 12
 FINE_BELOW = 2000
 CHECK_BITS = 22
@@ -49,67 +51,73 @@ def digests(text: Column, fine: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), digest))
 
 
-def _cell(digest: Column, row: Column, cells: int) -> Column:
-    """The place of a digest in a row: 13 of its bits, others for each row. ``cells`` is a power of 2."""
-    return F.call_function("shiftright", digest, F.lit(CHECK_BITS) + row * 13).bitwiseAND(F.lit(cells - 1))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
 
 
-def _combined(values: Column, start: Column) -> Column:
-    return F.aggregate(values, start, lambda total, value: total.bitwiseXOR(value))
+def _home(place: Column, cells: Column) -> Column:
+    """Which bits of a digest (13 for each row) lead to a cell, and their value there. ``cells`` is a power of 2."""
+    shift = F.lit(CHECK_BITS) + 13 * F.floor(place / cells).cast("int")
+    return F.struct(shift.alias("shift"), (cells - 1).cast("long").alias("bits"), (place % cells).cast("long").alias("value"))
 
 
-def _take_out(values: Column, found: Column, cells: int) -> Column:
-    """Combine the digests ``found`` with their cells: adds them, or removes those already there."""
-    def one_row(row: int) -> Column:
-        def cell(value: Column, place: Column) -> Column:
-            return _combined(F.filter(found, lambda d: _cell(d, F.lit(row), cells) == place), value)
+def _belongs(digest: Column, home: Column) -> Column:
+    return F.call_function("shiftright", digest, home["shift"]).bitwiseAND(home["bits"]) == home["value"]
+
 
-        return F.transform(F.slice(values, row * cells + 1, cells), cell)
+def _combine(values: Column, found: Column, cells: Column) -> Column:
+    """Combine the digests ``found`` with their cells: adds them, or removes those already there."""
+    def cell(value: Column, place: Column) -> Column:
+        own = _once(_home(place, cells), lambda home: F.filter(found, lambda d: _belongs(d, home)))
+        return F.aggregate(own, value, lambda total, digest: total.bitwiseXOR(digest))
 
-    return F.concat(*[one_row(row) for row in range(ROWS)])
+    return F.transform(values, cell)
 
 
-def table(values: Column, cells: int) -> Column:
+def table(values: Column, cells: Column) -> Column:
     """The cells of all rows, one row after the other."""
-    return _take_out(F.array_repeat(F.lit(0).cast("long"), ROWS * cells), values, cells)
+    return _combine(F.array_repeat(F.lit(0).cast("long"), cells * ROWS), values, cells)
 
 
-def peel(difference: Column, cells: int) -> Column:
+def peel(difference: Column, cells: Column) -> Column:
     """Number of digests in the combined cells of two tables; null if peeling gets stuck."""
     def single(value: Column, place: Column) -> Column:
         check = F.xxhash64(F.shiftrightunsigned(value, CHECK_BITS)).bitwiseXOR(value).bitwiseAND(F.lit(CHECK_MASK))
-        return (value != 0) & (check == 0) & (_cell(value, F.floor(place / cells).cast("int"), cells) == place % cells)
+        return (value != 0) & (check == 0) & _belongs(value, _home(place, cells))
 
     def state(values: Column, count: Column) -> Column:
-        singles = F.array_distinct(F.filter(values, single))
-        return F.struct(values.alias("cells"), singles.alias("found"), count.alias("count"))
+        return _once(values, lambda v: F.struct(v.alias("cells"), F.array_distinct(F.filter(v, single)).alias("found"), count.alias("count")))
 
     def turn(now: Column, _: Column) -> Column:
-        left = F.when(F.size(now["found"]) > 0, _take_out(now["cells"], now["found"], cells)).otherwise(now["cells"])
-        return F.transform(F.array(left), lambda values: state(values, now["count"] + F.size(now["found"])))[0]
+        return F.when(F.size(now["found"]) == 0, now).otherwise(
+            state(_combine(now["cells"], now["found"], cells), now["count"] + F.size(now["found"]))
+        )
 
-    done = F.aggregate(
+    return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), state(difference, F.lit(0)), turn,
         lambda end: F.when(~F.exists(end["cells"], lambda v: v != 0), end["count"]),
     )
-    return done
 
 
 def fingerprint(values: Column) -> Column:
     """A text's digests as a string: their number and the cells of the smallest table in hexadecimal."""
-    cells = F.transform(table(values, CELLS), lambda v: F.lower(F.hex(v)))
+    cells = F.transform(table(values, F.lit(TABLES[0])), lambda v: F.lower(F.hex(v)))
     return F.concat_ws(":", F.size(values).cast("string"), F.array_join(cells, "."))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Jaccard similarity of two texts' digests from their tables, enlarged until peeling succeeds."""
-    def attempt(cells: int) -> Column:
-        return peel(F.zip_with(table(a, cells), table(b, cells), lambda x, y: x.bitwiseXOR(y)), cells)
+    def attempt(done: Column, cells: Column) -> Column:
+        difference = F.zip_with(table(a, cells), table(b, cells), lambda x, y: x.bitwiseXOR(y))
+        return F.when(done.isNotNull(), done).otherwise(peel(difference, cells))
 
+    recovered = F.aggregate(F.array(*map(F.lit, TABLES)), F.lit(None).cast("int"), attempt)
     one_by_one = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    differing = F.coalesce(*[attempt(cells) for cells in (CELLS, *LARGER)], one_by_one)
     total = F.size(a) + F.size(b)
-    return F.when(total == 0, F.lit(1.0)).otherwise((total - differing) / (total + differing))
+    return F.when(total == 0, F.lit(1.0)).otherwise(
+        _once(F.coalesce(recovered, one_by_one), lambda differing: (total - differing) / (total + differing))
+    )
 
 
 def successors(texts: DataFrame) -> DataFrame:
@@ -159,5 +167,5 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return cut.select(
         "id", "n_chars", "edited", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("changed_own")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
-    )
+        F.transform(F.array("changed", "next"), lambda other: likeness(F.col("own"), other)).alias("near"),
+    ).select("id", "n_chars", "edited", "fingerprint", "edited_fingerprint", F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next"))
