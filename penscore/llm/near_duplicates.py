@@ -15,8 +15,8 @@ the registers of a union are the larger of each pair.
 A band that very many classes share is not expanded into all pairs. Its classes
 are first compared with one pivot and the confirmed links joined into components.
 Only pairs between different components still matter, because documents are
-grouped by reachability. Pivot rounds go on until those pairs are few, then every
-one of them is compared, so no link between components is lost.
+grouped by reachability. After two such rounds every one of
+them is compared, so no link between components is lost.
 
 With 64 bands of 8 registers a pair at similarity 0.8 shares a band with
 probability 0.99999, and at 0.85 with 1 - 1e-9.
@@ -50,7 +50,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.001, 20.0
 TOP = 65535
 # Rounds in which bands are compared with a pivot before all open pairs are.
-PIVOT_ROUNDS = 6
+PIVOT_ROUNDS = 2
 
 SKETCH_SCHEMA = "id long, n_shingles long, set_hash binary, registers binary"
 
@@ -128,8 +128,8 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def _estimate(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Keep the pairs (a, b) whose estimated similarity may reach the threshold."""
-    # Six standard deviations of the estimate at the threshold.
-    least = threshold - 6 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    # Five standard deviations of the estimate at the threshold.
+    least = threshold - 5 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
 
     @F.pandas_udf("boolean")
     def likely(x: pd.Series, y: pd.Series, n_x: pd.Series, n_y: pd.Series) -> pd.Series:
@@ -156,11 +156,11 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
+        texts, out = sorted({*x, *y}), []
+        # Texts recur in many pairs; each set is made once.
+        sets = dict(zip(texts, (s for _, _, data, offsets in blocks(pa.array(texts)) for s in shingle_sets(data, offsets, width))))
         for first, second in zip(x, y):
-            texts = pa.array([first, second])
-            (_, _, data, offsets), = blocks(texts, most=1 << 62)
-            a, b = shingle_sets(data, offsets, width)
+            a, b = sets[first], sets[second]
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(out, dtype=bool)
