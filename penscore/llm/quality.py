@@ -125,7 +125,9 @@ def _quadrants(slope: np.ndarray, curve: np.ndarray) -> tuple[float, np.ndarray]
 
 def train(x: np.ndarray, truth: np.ndarray, rounds: int = 200, pairs: int = 6, rate: float = 0.15) -> QualityModel:
     """Boost the tables on measures ``x`` and labels 0 or 1."""
-    share = truth.mean() if len(truth) else 0.5
+    if not len(truth):
+        return QualityModel()
+    share = truth.mean()
     if not 0 < share < 1:
         return QualityModel(base=float(np.clip(np.log((share + 1e-9) / (1 - share + 1e-9)), -30, 30)))
     steps = np.linspace(0, 1, BINS + 1)[1:-1]

@@ -165,7 +165,11 @@ def train(texts: list[str], toxic: list[int], steps: int = 500, seed: int = 3) -
     truth = np.array(toxic, np.int64)
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros((len(PARTS), 1), np.float32), {}, np.zeros(0), float(truth.mean()) if len(truth) else 0.0)
-    fold = np.arange(len(texts)) % FOLDS
+    # Each class is dealt over all folds, whatever order the texts come in.
+    fold = np.empty(len(texts), np.int64)
+    for kind in (0, 1):
+        own = np.flatnonzero(truth == kind)
+        fold[own] = np.arange(len(own)) % FOLDS
     counts = np.zeros((FOLDS, 2, len(PARTS), SLOTS), np.int16)
     parts, begins = [], [np.zeros(1, np.int64)]
     for start, stop, data, offsets in blocks(pa.array(texts)):
