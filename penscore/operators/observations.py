@@ -109,6 +109,8 @@ def customer_rating(
     writers replaces that test and inactive ratings count too.
     """
     ratings = tables["ratings"].where(_bounded(F.col("date_upd"), date_start, end_date))
+    if isinstance(writer_ids, DataFrame) and writer_ids.isEmpty():
+        writer_ids = None
     if writer_ids is None or (not isinstance(writer_ids, DataFrame) and len(writer_ids) == 0):
         ratings = ratings.where(F.col("is_active") == 1)
     elif isinstance(writer_ids, DataFrame):

@@ -29,9 +29,15 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
-def replay_bounds(obs: DataFrame, period: timedelta | int = HOUR, include_tail: bool = False) -> DataFrame:
+def replay_bounds(
+    obs: DataFrame, period: timedelta | int = HOUR, include_tail: bool = False, progress: DataFrame | None = None
+) -> DataFrame:
     """Per metric: first and last observation dates and the number of cutoffs.
 
+    ``progress`` (metrics_id, origin, finished_at) continues an earlier replay:
+    its grid starts at ``origin`` whatever arrived since, and the result also
+    has ``finished``, the number of cutoffs handled before.
+
     Rows without a writer still set the bounds; rows without a date do not.
     The result has one row per metric, a bound fixed by the metric
     definitions, so it is safe to broadcast.
@@ -42,6 +48,10 @@ def replay_bounds(obs: DataFrame, period: timedelta | int = HOUR, include_tail:
         .groupBy("metrics_id")
         .agg(F.min("date_observation").alias("first_observation"), F.max("date_observation").alias("last_observation"))
     )
+    if progress is not None:
+        b = b.join(F.broadcast(progress), "metrics_id", "left").withColumn(
+            "first_observation", F.coalesce("origin", "first_observation")
+        )
     span = micros_between("first_observation", "last_observation")
     if include_tail:
         n = F.floor(span / F.lit(p)) + 1
@@ -52,6 +62,9 @@ def replay_bounds(obs: DataFrame, period: timedelta | int = HOUR, include_tail:
         "first_observation",
         "last_observation",
         n.cast(LongType()).alias("cutoff_count"),
+        *([] if progress is None else [
+            F.coalesce(F.floor(micros_between("origin", "finished_at") / F.lit(p)), F.lit(0)).cast(LongType()).alias("finished")
+        ]),
     )
 
 
@@ -108,12 +121,27 @@ def _bucket_moments(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _from_first_new_cutoff(running: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Running sums of the cutoffs not handled before.
+
+    The first of them sees all earlier rows, those that came late too, so each
+    writer's last sums up to there move to it. The sums themselves stay as an
+    uninterrupted replay has them.
+    """
+    grid = bounds.select("metrics_id", "finished", "cutoff_count")
+    moved = running.join(F.broadcast(grid), "metrics_id").withColumn("_new_k", F.greatest("k", F.col("finished") + 1))
+    after = F.lead("_new_k").over(Window.partitionBy("metrics_id", "writer_id").orderBy("k"))
+    last = moved.withColumn("_after", after).where(F.col("_after").isNull() | (F.col("_after") > F.col("_new_k")))
+    return last.where(F.col("_new_k") <= F.col("cutoff_count")).withColumn("k", F.col("_new_k"))
+
+
 def scores_as_of(
     obs: DataFrame,
     period: timedelta | int = HOUR,
     include_tail: bool = False,
     top_quantile: Column | float | None = None,
     keep_std: bool = False,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Writer scores at every cutoff where the writer gained rows since the previous one.
 
@@ -122,7 +150,7 @@ def scores_as_of(
     by Spark; the running merge shifts by a per-writer constant (the first
     bucket mean) so that sums of squares do not cancel.
     """
-    buckets = bucket_observations(obs, period, include_tail)
+    buckets = bucket_observations(obs, period, include_tail, bounds)
     m = _bucket_moments(buckets)
     keys = ["metrics_id", "writer_id"]
     run = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
@@ -138,6 +166,8 @@ def scores_as_of(
         F.sum("_orders").over(run).alias("_count"),
         F.max("_last").over(run).alias("_date"),
     )
+    if bounds is not None and "finished" in bounds.columns:
+        staged = _from_first_new_cutoff(staged, bounds)
     n = F.col("_tot").cast(DoubleType())
     mean = F.when(F.col("_tot") > 0, F.col("_shift") + F.col("_t1") / n)
     m2 = F.greatest(F.col("_t2") - F.col("_t1") * F.col("_t1") / n, F.lit(0.0))
@@ -170,11 +200,11 @@ def scores_at_time(obs: DataFrame, as_of, writer_scores_fn=None) -> DataFrame:
     return fn(obs.where(F.col("date_observation") < cut), keep_std=True).withColumn("as_of", cut)
 
 
-def final_cutoff_scores(obs: DataFrame, period: timedelta | int = HOUR) -> DataFrame:
+def final_cutoff_scores(obs: DataFrame, period: timedelta | int = HOUR, bounds: DataFrame | None = None) -> DataFrame:
     """Writer scores at each metric's last cutoff (metrics without a cutoff are absent)."""
     from penscore.operators.scoring import writer_scores
 
-    bounds = replay_bounds(obs, period).where(F.col("cutoff_count") >= 1)
+    bounds = (replay_bounds(obs, period) if bounds is None else bounds).where(F.col("cutoff_count") >= 1)
     last = bounds.select("metrics_id", cutoff_time("cutoff_count", period).alias("as_of"))
     seen = obs.join(F.broadcast(last), "metrics_id").where(F.col("date_observation") < F.col("as_of"))
     return writer_scores(seen, keep_std=True, extra=[F.first("as_of").alias("as_of")])

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from penscore.functions.columns import ts_lit
+from penscore.functions.columns import micros_between, period_micros, ts_lit
 from penscore.operators import history as H
 from penscore.operators.observations import all_observations
-from penscore.operators.replay import HOUR, final_cutoff_scores, scores_as_of
+from penscore.operators.replay import HOUR, cutoff_time, final_cutoff_scores, replay_bounds, scores_as_of
 from penscore.operators.scoring import metric_summary, require_observation_columns, writer_scores
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
 from penscore.sources.tables import Tables
@@ -91,20 +91,19 @@ def refresh(
     end_date: datetime | None = None,
     min_obs_count: int | Mapping[int, int] = BACKFILL_MIN_OBS_COUNT,
     as_of: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
-    """Score the given metrics on all their observations now and store the results."""
+    """Score the given metrics now and store the results.
+
+    ``as_of`` is stamped on appended rows. With ``before``, only observations
+    dated before it count.
+    """
     obs = all_observations(tables, date_start, end_date, metrics)
+    if before is not None:
+        obs = obs.where(F.col("date_observation") < ts_lit(before))
     return store_scores(writer_scores(obs, keep_std=True), history, summaries, min_obs_count, as_of)
 
 
-def last_stored_cutoffs(history: HistoryStore) -> DataFrame | None:
-    """Per metric, the latest cutoff a backfill has stored (rows with ``as_of``)."""
-    app = history.appended()
-    if app is None:
-        return None
-    return app.where(F.col("as_of").isNotNull()).groupBy("metrics_id").agg(F.max("as_of").alias("_done"))
-
-
 def backfill(
     tables: Tables | None,
     history: HistoryStore,
@@ -115,13 +114,17 @@ def backfill(
     min_obs_count: int | Mapping[int, int] = BACKFILL_MIN_OBS_COUNT,
     until: datetime | None = None,
     obs: DataFrame | None = None,
+    names: Mapping[int, str] | None = None,
+    threshold: float = BAN_THRESHOLD,
 ) -> DataFrame:
-    """Rebuild the change-only history cutoff by cutoff, then store final summaries.
-
-    Resumes where an earlier run stopped: cutoffs already stored (per metric,
-    up to the latest stored ``as_of``) are skipped and the comparison starts
-    from the latest stored row. ``until`` stops after the cutoffs before it
-    (and then leaves the summaries untouched, as a stopped run would).
+    """Build the change-only history cutoff by cutoff, then store final summaries.
+
+    Each run publishes, together with its rows, where its grid of cutoffs
+    started and the last cutoff it finished. The next run goes on from there:
+    the grid never moves, and its first cutoff scores every writer on all rows
+    seen by then, so rows that arrived late reach the history. One-shot
+    refreshes leave this progress alone. ``until`` stops after the cutoffs
+    before it (and then leaves the summaries untouched, as a stopped run would).
     Returns the rows appended by this run.
     """
     if obs is None:
@@ -129,21 +132,22 @@ def backfill(
     require_observation_columns(obs)
     # Read by the bounds, the score changes and the final summary.
     obs = materialize(obs, "backfill_observations")
-    events = scores_as_of(obs, period)
-    done = last_stored_cutoffs(history)
-    if done is not None:
-        # One row per metric: safe to broadcast.
-        events = events.join(F.broadcast(done), "metrics_id", "left").where(
-            F.col("_done").isNull() | (F.col("as_of") > F.col("_done"))
-        ).drop("_done")
+    grid = replay_bounds(obs, period, progress=history.progress())
     if until is not None:
-        events = events.where(F.col("as_of") < ts_lit(until))
+        before = F.floor((micros_between("first_observation", ts_lit(until)) - 1) / F.lit(period_micros(period)))
+        grid = grid.withColumn("cutoff_count", F.greatest(F.least("cutoff_count", before), F.lit(0)).cast("long"))
+    # One row per metric; fixed here, since the run changes the progress it reads.
+    grid = materialize(grid, "backfill_grid")
     seed = H.latest_scores(history.read())
-    kept = H.fold_changes(events, seed, order="k")
+    # Written once: numbering reads the rows twice.
+    kept = materialize(H.fold_changes(scores_as_of(obs, period, bounds=grid), seed, order="k"), "kept_scores")
     numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)
-    appended = history.append(numbered.select(*HISTORY_COLUMNS, "as_of"))
+    last = F.greatest("cutoff_count", "finished")
+    progress = grid.select(
+        "metrics_id", F.col("first_observation").alias("origin"), cutoff_time(last, period).alias("finished_at")
+    )
+    appended = history.append(numbered.select(*HISTORY_COLUMNS, "as_of"), progress)
     if until is None:
-        final = final_cutoff_scores(obs, period)
-        summary = metric_summary(final, min_obs_column(min_obs_count))
-        summaries.upsert(summary)
+        final = final_cutoff_scores(obs, period, grid)
+        summaries.upsert(metric_summary(final, min_obs_column(min_obs_count), names=names, threshold=threshold))
     return appended

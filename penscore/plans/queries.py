@@ -228,7 +228,7 @@ def _obs(spark, tables_dir):
 
 
 def replay_bounds(spark, tables_dir):
-    return R.replay_bounds(_obs(spark, tables_dir), R.HOUR)
+    return R.replay_bounds(O.all_observations(_tables(spark, tables_dir), DATE_START), R.HOUR)
 
 
 def replay_cutoffs(spark, tables_dir):
@@ -378,6 +378,20 @@ def backfill_all_metrics(spark, tables_dir):
     return jobs.backfill(t, hist, sums, date_start=DATE_START, period=R.HOUR, min_obs_count=MIN_OBS)
 
 
+def refresh_at_time(spark, tables_dir):
+    """A refresh as it would have run at ``SCORE_AS_OF``: later observations don't count."""
+    t = _tables(spark, tables_dir)
+    hist, sums = _stores(spark, t, "refresh_at_time")
+    return jobs.refresh(t, hist, sums, date_start=DATE_START, min_obs_count=MIN_OBS, as_of=SCORE_AS_OF, before=SCORE_AS_OF)
+
+
+def daily_backfill(spark, tables_dir):
+    """The backfill on a daily grid, for histories where hourly cutoffs are too many."""
+    t = _tables(spark, tables_dir)
+    hist, sums = _stores(spark, t, "daily_backfill")
+    return jobs.backfill(t, hist, sums, date_start=DATE_START, period=R.DAY, min_obs_count=MIN_OBS)
+
+
 def backfill_resume(spark, tables_dir):
     """A backfill stopped before ``RESUME_STOP`` and resumed: all rows both runs appended."""
     t = _tables(spark, tables_dir)

@@ -20,12 +20,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from penscore.sources.tables import conform
 from penscore.spec import HISTORY_COLUMNS, HISTORY_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 
 STORED_HISTORY_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField("as_of", TimestampNTZType())])
+PROGRESS_SCHEMA = "metrics_id int, origin timestamp_ntz, finished_at timestamp_ntz"
 
 
 class _FileSystem:
@@ -39,6 +40,9 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return self.fs.exists(self._Path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self.fs.getFileStatus(self._Path(path)).isDirectory()
+
     def has_data(self, path: str) -> bool:
         p = self._Path(path)
         if not self.fs.exists(p):
@@ -55,6 +59,9 @@ class _FileSystem:
                 return True
         return False
 
+    def matching(self, pattern: str) -> list[str]:
+        return [s.getPath().toString() for s in self.fs.globStatus(self._Path(pattern)) or []]
+
     def mkdirs(self, path: str) -> None:
         self.fs.mkdirs(self._Path(path))
 
@@ -101,7 +108,9 @@ class HistoryStore:
         """Rows written by runs (not the base table), with ``as_of`` and ``run``."""
         if not self._fs.has_data(self.path):
             return None
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        # Declared, because runs that appended nothing hold no rows to infer it from.
+        stored = StructType([*STORED_HISTORY_SCHEMA.fields, StructField("run", StringType())])
+        df = self.spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
         return df.select(*HISTORY_COLUMNS, "as_of", F.col("run").cast("string").alias("run"))
 
     def read(self, with_as_of: bool = False) -> DataFrame:
@@ -124,9 +133,20 @@ class HistoryStore:
         v = self.read().agg(F.max("id")).first()[0]
         return int(v) if v is not None else 0
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def progress(self) -> DataFrame:
+        """How far backfills have come: per metric the start of its grid and the last finished cutoff."""
+        paths = self._fs.matching(f"{self.path}/run=*/_progress/*.parquet")
+        if not paths:
+            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
+        found = self.spark.read.schema(PROGRESS_SCHEMA).parquet(*paths)
+        return found.groupBy("metrics_id").agg(F.min("origin").alias("origin"), F.max("finished_at").alias("finished_at"))
+
+    def append(self, rows: DataFrame, progress: DataFrame | None = None) -> DataFrame:
         """Publish ``rows`` (history columns plus optional ``as_of``) as one run.
 
+        ``progress`` (see ``progress()``) is published in the same step, also
+        when there are no rows.
+
         Returns the published rows as read back from the store; an empty input
         publishes nothing and returns an empty frame.
         """
@@ -136,11 +156,16 @@ class HistoryStore:
         run_id = "r" + uuid.uuid4().hex
         staging = f"{self.path}/_staging/run={run_id}"
         rows.write.mode("errorifexists").partitionBy("metrics_id").parquet(staging)
-        if not self._fs.has_parquet_files(staging):
+        appended = self._fs.has_parquet_files(staging)
+        if progress is not None:
+            progress.write.parquet(f"{staging}/_progress")
+        elif not appended:
             self._fs.delete(staging)
+        if appended or progress is not None:
+            self._fs.mkdirs(self.path)
+            self._fs.rename(staging, f"{self.path}/run={run_id}")
+        if not appended:
             return self.spark.createDataFrame([], STORED_HISTORY_SCHEMA)
-        self._fs.mkdirs(self.path)
-        self._fs.rename(staging, f"{self.path}/run={run_id}")
         out = self.spark.read.parquet(f"{self.path}/run={run_id}")
         return out.select(*HISTORY_COLUMNS, "as_of")
 

@@ -252,6 +252,13 @@ def run_change_history(spark: SparkSession, scores: DataFrame, history: HistoryS
 # --- named streaming queries -----------------------------------------------
 
 def _source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """The table's file, or its part files if it is a folder; fails if it has neither."""
+    path = f"{tables_dir}/{table}.parquet"
+    fs = _FileSystem(spark, path)
+    if not fs.has_parquet_files(path):
+        raise FileNotFoundError(f"no Parquet file of table {table} at {path}")
+    if fs.is_folder(path):
+        return read_stream(spark, path, table, glob="*.parquet", files_per_trigger=1)
     return read_stream(spark, tables_dir, table, glob=f"{table}.parquet", files_per_trigger=1)
 
 

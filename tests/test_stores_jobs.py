@@ -7,10 +7,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from penscore.operators.observations import customer_rating
+from penscore.operators.scoring import writer_scores
 from penscore.plans import jobs
 from penscore.sources.stores import HistoryStore, SummaryStore
 from penscore.sources.tables import Tables
 from penscore.spec import HISTORY_SCHEMA, SUMMARY_SCHEMA
+from penscore.streaming.jobs import stream_cancel_rate_scores
+from tests.helpers import at, tagged
 
 
 @pytest.fixture()
@@ -89,3 +93,37 @@ def test_backfill_resume_equals_uninterrupted(spark, small_dir, folder):
     b = sorted(tuple(r) for r in sums_b.read().collect())
     assert a == b
     assert jobs.backfill(t, hist_b, sums_b, metrics=(3, 5)).count() == 0
+
+
+def test_backfill_goes_on_after_refreshes_and_takes_in_late_rows(spark, folder):
+    """Made-up observations of two writers; hourly cutoffs from 00:00."""
+    def run(rows, history, summaries):
+        added = jobs.backfill(None, history, summaries, obs=tagged(spark, rows), min_obs_count=1)
+        return sorted((r.writer_id, r.as_of, r.observation_count) for r in added.collect())
+
+    history, summaries = HistoryStore(spark, f"{folder}/h"), SummaryStore(spark, f"{folder}/s")
+    first = [(3, 1, 10, at("00:00"), 1.0), (3, 2, 20, at("00:30"), 0.0), (3, 3, 10, at("02:10"), 0.0)]
+    assert run(first, history, summaries) == [(10, at("01:00"), 1.0), (20, at("01:00"), 1.0)]
+    assert run(first, history, summaries) == []
+    # A refresh that stamps a later instant leaves the backfill's progress alone.
+    jobs.store_scores(writer_scores(tagged(spark, first), keep_std=True), history, summaries, 1, as_of=at("09:00"))
+    late = [(3, 4, 20, at("00:10"), 1.0), (3, 5, 20, at("20:00", "2023-12-31"), 1.0)]
+    more = [*first, *late, (3, 6, 30, at("05:30"), 1.0)]
+    # The late rows count from the first new cutoff, and the oldest one doesn't move the grid.
+    assert run(more, history, summaries) == [(20, at("03:00"), 3)]
+    assert run(more, history, summaries) == []
+
+
+def test_empty_writer_list_means_no_list(spark, small_dir):
+    t = Tables(spark, small_dir)
+    nobody = spark.createDataFrame([], "writer_id long")
+    assert customer_rating(t, writer_ids=nobody).count() == customer_rating(t).count() > 0
+
+
+def test_stream_reads_tables_of_several_files(spark, small_dir, folder):
+    orders = spark.read.parquet(f"{small_dir}/work_orders.parquet")
+    orders.repartition(3).write.parquet(f"{folder}/work_orders.parquet")
+    found = stream_cancel_rate_scores(spark, folder).count()
+    assert found == stream_cancel_rate_scores(spark, small_dir).count() > 0
+    with pytest.raises(FileNotFoundError):
+        stream_cancel_rate_scores(spark, f"{folder}/none")
