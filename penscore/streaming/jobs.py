@@ -6,22 +6,24 @@ late rows: their results are aggregates whose merge does not depend on
 arrival order (struct max/min, counts, sums, central moments), kept in the
 state store without a watermark.
 
-Results are upserted per micro-batch (update output mode) into a Parquet
-table bucketed by key: a batch rewrites only the buckets its keys fall in,
-through a staging folder, so a replayed batch after a restart rewrites the
-same rows and nothing is counted twice. Checkpoints live below the shared
-checkpoint folder.
+Each micro-batch's changed results are published under its batch number by one
+rename, and a reader takes the newest row of every key. A batch replayed after a
+restart finds its folder and writes nothing, so no row is lost or counted twice
+wherever a run stops. Every ``COMPACT_EVERY`` batches the newest rows are also
+written as one snapshot; readers then need only it and the batches after it, and
+older folders may be removed. Checkpoints live below the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from penscore.operators import history as H
 from penscore.operators import observations as O
@@ -29,13 +31,12 @@ from penscore.operators.scoring import writer_scores
 from penscore.plans.jobs import number_new_rows
 from penscore.session import apply_job_conf, scratch_path
 from penscore.sources.schemas import TABLE_SCHEMAS
-from penscore.sources.stores import HistoryStore, _FileSystem
+from penscore.sources.stores import HistoryStore, _FileSystem, materialize
 from penscore.sources.tables import Tables
 from penscore.spec import CANCEL_RATE, DEFAULT_DATE_START, HISTORY_COLUMNS, SCORE_COLUMNS
 
-RESULT_BUCKETS = 16
-# Width of the id ranges that bucket order-keyed results.
-ORDER_BUCKET_WIDTH = 1 << 20
+# Batches between two snapshots of a stream's result.
+COMPACT_EVERY = 20
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,81 +49,65 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
     return reader.parquet(folder)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+class StreamResult:
+    """The newest row of every key among the micro-batches of one stream (NULL keys match)."""
 
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.schema = StructType([*schema.fields, StructField("batch_number", LongType())])
+        self._fs = _FileSystem(spark, self.path)
 
-def id_range_bucket(column: str, width: int = ORDER_BUCKET_WIDTH) -> Column:
-    """Buckets of consecutive ids: new orders land in the newest buckets only."""
-    return F.floor(F.col(column) / F.lit(width)).cast(IntegerType())
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(p.rsplit("=", 1)[1]) for p in self._fs.matching(f"{self.path}/{kind}=*"))
 
+    def is_empty(self) -> bool:
+        return not self._numbers("batch")
 
-def upsert_by_key(
-    batch: DataFrame,
-    result_path: str,
-    keys: Sequence[str],
-    buckets: int = RESULT_BUCKETS,
-    bucket_by: Column | None = None,
-) -> None:
-    """Replace the rows of ``batch``'s keys in a bucketed Parquet table (NULL keys match).
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        rows.withColumn("batch_number", F.lit(number).cast(LongType())).write.parquet(staged)
+        self._fs.rename(staged, f"{self.path}/{kind}={number}")
 
-    Only the buckets the batch touches are rewritten. ``bucket_by`` overrides
-    the default hash buckets, for example with id ranges for keys that grow
-    over time.
-    """
-    spark = batch.sparkSession
-    fs = _FileSystem(spark, result_path)
-    if bucket_by is None:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast(IntegerType())
-    else:
-        bucket = F.coalesce(bucket_by, F.lit(-1))
-    new = batch.withColumn("result_bucket", bucket)
-    merged = new
-    if fs.has_data(result_path):
-        old = spark.read.parquet(result_path)
-        touched = new.select("result_bucket").distinct()
-        old = old.join(touched, "result_bucket", "left_semi")
-        newkeys = new.select(*keys)
-        old = old.join(newkeys, _key_match(old, newkeys, keys), "left_anti")
-        merged = old.unionByName(new)
-    stage = f"{result_path}_staging/{scratch_path(spark, 'stage').rsplit('/', 1)[-1]}"
-    merged.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("result_bucket")
-        .parquet(result_path)
-    )
-    fs.delete(stage)
+    def publish(self, batch: DataFrame, number: int) -> None:
+        """Add a micro-batch, unless an earlier attempt has published it."""
+        if number not in self._numbers("batch"):
+            self._write(batch, "batch", number)
+        if (number + 1) % COMPACT_EVERY == 0 and number not in self._numbers("snapshot"):
+            self._write(self.read(), "snapshot", number)
 
+    def read(self) -> DataFrame:
+        snapshots = self._numbers("snapshot")[-1:]
+        after = snapshots[0] if snapshots else -1
+        paths = [f"{self.path}/snapshot={n}" for n in snapshots]
+        paths += [f"{self.path}/batch={n}" for n in self._numbers("batch") if n > after]
+        columns = self.schema.names[:-1]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).select(*columns)
+        # One path for each read: otherwise the folder names would become columns.
+        rows = reduce(DataFrame.unionAll, [self.spark.read.schema(self.schema).parquet(p) for p in paths])
+        values = [c for c in columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_number").alias("newest"))
+        return newest.select(*[F.col(c) if c in self.keys else F.col(f"newest.{c}").alias(c) for c in columns])
 
-def read_result(spark: SparkSession, result_path: str, schema: StructType) -> DataFrame:
-    if not _FileSystem(spark, result_path).has_data(result_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(result_path).drop("result_bucket")
 
+def run_to_completion(frame: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str) -> DataFrame:
+    """Run an update-mode aggregate until its sources are drained, publishing each batch.
 
-def run_to_completion(
-    frame: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str, bucket_by: Column | None = None
-) -> DataFrame:
-    """Run an update-mode aggregate until its sources are drained, upserting each batch.
-
-    Returns the result table as stored.
+    A result folder belongs to one checkpoint folder. Returns the result as stored.
     """
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, result_path, keys, bucket_by=bucket_by)
-
+    spark = frame.sparkSession
+    result = StreamResult(spark, result_path, keys, frame.schema)
+    if not result.is_empty() and not _FileSystem(spark, checkpoint).matching(f"{checkpoint}/offsets/*"):
+        raise ValueError(f"{result_path} holds results of another checkpoint than {checkpoint}")
     q = (
         frame.writeStream.outputMode("update")
-        .foreachBatch(each)
+        .foreachBatch(result.publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return read_result(frame.sparkSession, result_path, frame.schema)
+    return result.read()
 
 
 # --- cancellation scores ---------------------------------------------------
@@ -150,7 +135,7 @@ def customer_rating_latest_stream(ratings: DataFrame, tables: Tables, date_start
 
 def run_customer_rating_observations(spark: SparkSession, ratings: DataFrame, tables: Tables, result_path: str, checkpoint: str) -> DataFrame:
     out = run_to_completion(
-        customer_rating_latest_stream(ratings, tables), ["order_id", "writer_id"], result_path, checkpoint, id_range_bucket("order_id")
+        customer_rating_latest_stream(ratings, tables), ["order_id", "writer_id"], result_path, checkpoint
     )
     return out.select("order_id", "writer_id", "date_observation", "metrics_value")
 
@@ -211,9 +196,7 @@ def resolve_fine_partials(partials: DataFrame) -> DataFrame:
 
 def run_fine_observations(spark: SparkSession, orders: DataFrame, transactions: DataFrame, result_path: str, checkpoint: str) -> DataFrame:
     """Keeps the per-order partials current; observations are resolved on read."""
-    partials = run_to_completion(
-        fine_partials_stream(orders, transactions), ["order_id"], result_path, checkpoint, id_range_bucket("order_id")
-    )
+    partials = run_to_completion(fine_partials_stream(orders, transactions), ["order_id"], result_path, checkpoint)
     return resolve_fine_partials(partials)
 
 
@@ -230,8 +213,9 @@ def run_change_history(spark: SparkSession, scores: DataFrame, history: HistoryS
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        stored = H.latest_scores(history.read())
-        changed = H.changed_scores(batch.select(*SCORE_COLUMNS), stored)
+        # Written once: the comparison and the numbering read the batch several times.
+        new = materialize(batch.select(*SCORE_COLUMNS), "stream_scores")
+        changed = H.changed_scores(new, H.latest_scores(H.of_writers(history.read(), new)))
         numbered = number_new_rows(changed, history.max_id())
         history.append(numbered.select(*HISTORY_COLUMNS))
 

@@ -7,8 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from penscore.operators import history as H
 from penscore.operators import observations as O
 from penscore.operators.scoring import writer_scores
+from penscore.sources.stores import HistoryStore
 from penscore.sources.tables import Tables
 from penscore.spec import CANCEL_RATE, SCORE_COLUMNS
 from penscore.streaming import jobs as S
@@ -64,6 +66,51 @@ def test_cancel_scores_stream_with_restart(spark, small_dir, tmp_path, seed):
     same(as_rows(out, SCORE_COLUMNS), as_rows(batch, SCORE_COLUMNS))
 
 
+def test_stream_result_survives_a_stop_between_publishing_and_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    schema = spark.createDataFrame([], "writer_id long, n long").schema
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), schema)
+
+    def stored():
+        return sorted(map(tuple, result.read().collect()), key=str)
+
+    result = S.StreamResult(spark, str(tmp_path / "out"), ["writer_id"], schema)
+    assert stored() == []
+    result.publish(rows((1, 10), (2, 20), (None, 5)), 0)
+    # A staged batch that was never published is not read.
+    rows((1, 99)).write.parquet(str(tmp_path / "out" / "_staging" / "lost"))
+    for _ in range(2):  # the second attempt replays a published batch
+        result.publish(rows((1, 11), (None, 6)), 1)
+        assert stored() == [(1, 11), (2, 20), (None, 6)]
+    result.publish(rows((2, 21)), 2)
+    assert stored() == [(1, 11), (2, 21), (None, 6)]
+
+
+def test_stream_refuses_results_of_another_checkpoint(spark, small_dir, tmp_path):
+    source = split_into_files(spark, Tables(spark, small_dir)["work_orders"], str(tmp_path / "parts"), 1, 3)[0]
+    orders = S.read_stream(spark, source, "work_orders")
+    S.run_cancel_rate_scores(spark, orders, str(tmp_path / "out"), str(tmp_path / "one"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        S.run_cancel_rate_scores(spark, orders, str(tmp_path / "out"), str(tmp_path / "two"))
+
+
+def test_change_history_stream_with_restart(spark, small_dir, tmp_path):
+    orders = Tables(spark, small_dir)["work_orders"]
+    paths = split_into_files(spark, orders, str(tmp_path / "parts"), 4, 9)
+    source, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+    history = HistoryStore(spark, str(tmp_path / "history"))
+    for part in (paths[:2], paths[2:]):
+        move_files(spark, part, source)
+        stream = S.cancel_rate_scores_stream(S.read_stream(spark, source, "work_orders", files_per_trigger=1))
+        S.run_change_history(spark, stream, history, ckpt)
+    final = writer_scores(O.cancel_rate(Tables(spark, small_dir)), CANCEL_RATE)
+    cols = ["writer_id", "observation_count"]
+    same(as_rows(H.latest_scores(history.read()), cols), as_rows(final, cols))
+    assert history.read().select("id").distinct().count() == history.read().count()
+
+
 def test_rating_observations_stream(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     batch = O.customer_rating(t)
