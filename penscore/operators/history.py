@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from penscore.functions.columns import is_close, ts_lit
-from penscore.spec import HISTORY_COLUMNS, SCORE_COLUMNS
+from penscore.functions.columns import finite_or_null, is_close, safe_std_error, ts_lit
+from penscore.operators.replay import interval_moments, merged_statistics, running_moments
+from penscore.spec import DEFAULT_TOP_QUANTILE, HISTORY_COLUMNS, SCORE_COLUMNS
 
 COMPARED = ("metrics_value", "std_error", "top_quantile")
 
@@ -39,6 +40,11 @@ def latest_scores(history: DataFrame, as_of: datetime | None = None) -> DataFram
     return agg.select(*[cols[c].alias(c) for c in order])
 
 
+def of_writers(history: DataFrame, scores: DataFrame) -> DataFrame:
+    """The stored rows of the (metric, writer) pairs in ``scores``."""
+    return history.join(scores.select("metrics_id", "writer_id"), ["metrics_id", "writer_id"], "left_semi")
+
+
 def change_flags(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Per new score: whether it is new, which fields changed, and whether to append.
 
@@ -87,6 +93,44 @@ def new_writers(scores: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(history: DataFrame, obs: DataFrame) -> DataFrame:
+    """Recompute every stored score as of its own date and tell which rows still agree.
+
+    Observations are reduced to one row of moments for each interval between the
+    stored dates of their writer, so a busy writer's rows combine before the
+    shuffle and are never sorted together. Stored rows without a date, and those
+    without observations up to it, have no expected values and do not agree.
+    """
+    keys = ["metrics_id", "writer_id"]
+    dated = history.where("metrics_id is not null and writer_id is not null and date_observation is not null")
+    dates = dated.groupBy(*keys).agg(F.collect_set("date_observation").alias("_dates"))
+    # The first stored date that sees the observation.
+    seen_at = F.array_min(F.filter("_dates", lambda d: d >= F.col("date_observation")))
+    moments = interval_moments(
+        obs.join(dates, keys).withColumn("_date", seen_at).where("_date is not null"), [*keys, "_date"]
+    )
+    ends = dates.select(*keys, F.explode("_dates").alias("_date"))
+    staged = running_moments(ends.join(moments, [*keys, "_date"], "left"), keys, "_date").where("_date_seen is not null")
+    mean, deviation = merged_statistics()
+    expected = staged.select(
+        *keys,
+        F.col("_date").alias("date_observation"),
+        finite_or_null(mean).alias("expected_value"),
+        F.col("_count").cast(LongType()).alias("expected_count"),
+        safe_std_error(deviation, F.col("_count")).alias("expected_std_error"),
+    )
+    agrees = (
+        F.col("observation_count").eqNullSafe(F.col("expected_count"))
+        & is_close("metrics_value", "expected_value")
+        & is_close("std_error", "expected_std_error")
+        & is_close("top_quantile", F.lit(DEFAULT_TOP_QUANTILE))
+    )
+    return history.join(expected, [*keys, "date_observation"], "left").select(
+        "id", *keys, "date_observation", "expected_value", "expected_count", "expected_std_error",
+        (F.col("expected_count").isNotNull() & agrees).alias("agrees"),
+    )
+
+
 def assign_ids(df: DataFrame, base: int | Column, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give every row a distinct ``id`` above ``base``, ascending along ``key`` then ``order``.
 

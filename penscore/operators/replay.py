@@ -16,6 +16,7 @@ cutoff after the first reduction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -105,22 +106,54 @@ def cutoffs(obs: DataFrame, period: timedelta | int = HOUR, include_tail: bool =
     )
 
 
-def _bucket_moments(buckets: DataFrame) -> DataFrame:
+def interval_moments(obs: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Count, mean and centred second moment of the values of each group."""
     v = finite_or_null("metrics_value")
-    return (
-        buckets.where(F.col("k").isNotNull() & F.col("writer_id").isNotNull())
-        .groupBy("metrics_id", "writer_id", "k")
-        .agg(
-            F.first("first_observation").alias("first_observation"),
-            F.count(v).alias("_n"),
-            F.avg(v).alias("_mean"),
-            (F.var_pop(v) * F.count(v)).alias("_m2"),
-            F.count("order_id").alias("_orders"),
-            F.max("date_observation").alias("_last"),
-        )
+    return obs.groupBy(*keys).agg(
+        *extra,
+        F.count(v).alias("_n"),
+        F.avg(v).alias("_mean"),
+        (F.var_pop(v) * F.count(v)).alias("_m2"),
+        F.count("order_id").alias("_orders"),
+        F.max("date_observation").alias("_last"),
+    )
+
+
+def _bucket_moments(buckets: DataFrame) -> DataFrame:
+    seen = buckets.where(F.col("k").isNotNull() & F.col("writer_id").isNotNull())
+    first = F.first("first_observation").alias("first_observation")
+    return interval_moments(seen, ["metrics_id", "writer_id", "k"], [first])
+
+
+def running_moments(moments: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge the moments of each key's groups up to and including every one of them.
+
+    The merge shifts by a constant for each key, its first mean, so that sums of
+    squares do not cancel. Groups without rows (NULL moments) add nothing.
+    """
+    run = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    # The first non-NULL mean: constant for every row that has data before it, and
+    # computed in the same sorted pass as the sums.
+    shift = F.first("_mean", ignorenulls=True).over(run)
+    d = F.col("_mean") - F.col("_shift")
+    return moments.withColumn("_shift", F.coalesce(shift, F.lit(0.0))).select(
+        "*",
+        F.sum("_n").over(run).alias("_tot"),
+        F.sum(F.when(F.col("_n") > 0, F.col("_n") * d)).over(run).alias("_t1"),
+        F.sum(F.when(F.col("_n") > 0, F.col("_m2") + F.col("_n") * d * d)).over(run).alias("_t2"),
+        F.sum("_orders").over(run).alias("_count"),
+        F.max("_last").over(run).alias("_date_seen"),
     )
 
 
+def merged_statistics() -> tuple[Column, Column]:
+    """Mean and sample deviation from the columns of ``running_moments``."""
+    n = F.col("_tot").cast(DoubleType())
+    mean = F.when(F.col("_tot") > 0, F.col("_shift") + F.col("_t1") / n)
+    m2 = F.greatest(F.col("_t2") - F.col("_t1") * F.col("_t1") / n, F.lit(0.0))
+    return mean, F.when(F.col("_tot") > 1, F.sqrt(m2 / (n - 1)))
+
+
 def _from_first_new_cutoff(running: DataFrame, bounds: DataFrame) -> DataFrame:
     """Running sums of the cutoffs not handled before.
 
@@ -147,31 +180,14 @@ def scores_as_of(
 
     Equals scoring each prefix separately and keeping writers whose prefix
     grew. Per bucket the count, mean and centred second moment are computed
-    by Spark; the running merge shifts by a per-writer constant (the first
-    bucket mean) so that sums of squares do not cancel.
+    by Spark, then merged along the cutoffs.
     """
     buckets = bucket_observations(obs, period, include_tail, bounds)
     m = _bucket_moments(buckets)
-    keys = ["metrics_id", "writer_id"]
-    run = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-    # The first non-NULL bucket mean: constant for every row that has data
-    # before it, and computed in the same sorted pass as the sums.
-    shift = F.first("_mean", ignorenulls=True).over(run)
-    d = F.col("_mean") - F.col("_shift")
-    staged = m.withColumn("_shift", F.coalesce(shift, F.lit(0.0))).select(
-        "*",
-        F.sum("_n").over(run).alias("_tot"),
-        F.sum(F.when(F.col("_n") > 0, F.col("_n") * d)).over(run).alias("_t1"),
-        F.sum(F.when(F.col("_n") > 0, F.col("_m2") + F.col("_n") * d * d)).over(run).alias("_t2"),
-        F.sum("_orders").over(run).alias("_count"),
-        F.max("_last").over(run).alias("_date"),
-    )
+    staged = running_moments(m, ["metrics_id", "writer_id"], "k")
     if bounds is not None and "finished" in bounds.columns:
         staged = _from_first_new_cutoff(staged, bounds)
-    n = F.col("_tot").cast(DoubleType())
-    mean = F.when(F.col("_tot") > 0, F.col("_shift") + F.col("_t1") / n)
-    m2 = F.greatest(F.col("_t2") - F.col("_t1") * F.col("_t1") / n, F.lit(0.0))
-    sd = F.when(F.col("_tot") > 1, F.sqrt(m2 / (n - 1)))
+    mean, sd = merged_statistics()
     tq = F.lit(DEFAULT_TOP_QUANTILE) if top_quantile is None else (
         top_quantile if isinstance(top_quantile, Column) else F.lit(float(top_quantile))
     )
@@ -183,7 +199,7 @@ def scores_as_of(
         finite_or_null(mean).alias("metrics_value"),
         F.col("_count").cast(LongType()).alias("observation_count"),
         safe_std_error(sd, F.col("_count")).alias("std_error"),
-        F.col("_date").alias("date_observation"),
+        F.col("_date_seen").alias("date_observation"),
         tq.cast(DoubleType()).alias("top_quantile"),
         finite_or_null(sd).alias("metrics_value_std"),
     )

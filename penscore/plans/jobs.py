@@ -72,7 +72,7 @@ def store_scores(
     Returns the appended history rows.
     """
     scores = scores.checkpoint(eager=True)
-    stored = H.latest_scores(history.read())
+    stored = H.latest_scores(H.of_writers(history.read(), scores))
     changed = H.changed_scores(scores.select(*SCORE_COLUMNS), stored)
     base = history.max_id()
     numbered = number_new_rows(changed, base)
@@ -116,6 +116,7 @@ def backfill(
     obs: DataFrame | None = None,
     names: Mapping[int, str] | None = None,
     threshold: float = BAN_THRESHOLD,
+    top_quantile: float | None = None,
 ) -> DataFrame:
     """Build the change-only history cutoff by cutoff, then store final summaries.
 
@@ -139,8 +140,9 @@ def backfill(
     # One row per metric; fixed here, since the run changes the progress it reads.
     grid = materialize(grid, "backfill_grid")
     seed = H.latest_scores(history.read())
+    scores = scores_as_of(obs, period, top_quantile=top_quantile, bounds=grid)
     # Written once: numbering reads the rows twice.
-    kept = materialize(H.fold_changes(scores_as_of(obs, period, bounds=grid), seed, order="k"), "kept_scores")
+    kept = materialize(H.fold_changes(scores, seed, order="k"), "kept_scores")
     numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)
     last = F.greatest("cutoff_count", "finished")
     progress = grid.select(

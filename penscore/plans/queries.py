@@ -372,6 +372,19 @@ def refresh_all_metrics(spark, tables_dir):
     return jobs.refresh(t, hist, sums, date_start=DATE_START, min_obs_count=MIN_OBS, as_of=RUN_TIME)
 
 
+def custom_metric_backfill(spark, tables_dir):
+    """The change-only history of a user-defined metric, the share of low ratings."""
+    t = _tables(spark, tables_dir)
+    hist, sums = _stores(spark, t, "custom_metric_backfill")
+    return custom.backfill_metric(custom.LOW_RATING_RATE, t, hist, sums, DATE_START, R.HOUR, MIN_OBS)
+
+
+def history_reconciliation(spark, tables_dir):
+    """Every stored score recomputed as of its own date, and whether it still agrees."""
+    t = _tables(spark, tables_dir)
+    return H.reconcile(t["score_history"], O.all_observations(t, DATE_START))
+
+
 def backfill_all_metrics(spark, tables_dir):
     t = _tables(spark, tables_dir)
     hist, sums = _stores(spark, t, "backfill_all_metrics")

@@ -514,14 +514,14 @@ REFRESH_ALL_METRICS = _with(*_changes()) + f"""SELECT {NEW_IDS} AS id, writer_id
 FROM flagged WHERE append"""
 
 
-def _backfill(resume: bool = False) -> str:
+def _backfill(resume: bool = False, observations: str | None = None, top_quantile: float = 0.8) -> str:
     order = f"(as_of >= {RESUME_STOP}), metrics_id, k, writer_id" if resume else "metrics_id, k, writer_id"
     return _with_recursive(
-        all_obs_cte(),
+        observations or all_obs_cte(),
         bounds_cte(),
         bucket_cte(),
         replay_scores_cte(),
-        f"rs AS (SELECT {REPLAY_COLUMNS} FROM replayed)",
+        f"rs AS (SELECT * REPLACE (CAST({top_quantile} AS DOUBLE) AS top_quantile) FROM (SELECT {REPLAY_COLUMNS} FROM replayed))",
         latest_cte(),
         change_walk_cte("rs", "latest"),
     ) + f"""SELECT (SELECT coalesce(max(id), 0) FROM score_history) + row_number() OVER (ORDER BY {order}) AS id,
@@ -532,6 +532,29 @@ FROM (SELECT q.* FROM walk w JOIN walk_seq q ON q.metrics_id = w.metrics_id AND
 
 BACKFILL_ALL_METRICS = _backfill()
 BACKFILL_RESUME = _backfill(resume=True)
+CUSTOM_METRIC_BACKFILL = _backfill(
+    observations="""all_obs AS (
+  SELECT 10 AS metrics_id, order_id, receiver_id AS writer_id, date_upd AS date_observation,
+         CASE WHEN value_id <= 2 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS metrics_value
+  FROM ratings WHERE is_active = 1 AND value_id IS NOT NULL
+    AND receiver_id IN (SELECT user_id FROM users WHERE user_type_id = 2))""",
+    top_quantile=0.9,
+)
+
+HISTORY_RECONCILIATION = _with(
+    all_obs_cte(),
+    """expected AS (
+  SELECT h.metrics_id, h.writer_id, h.date_observation, avg(o.metrics_value) AS expected_value,
+         count(o.order_id) AS expected_count,
+         stddev_samp(o.metrics_value) / nullif(sqrt(count(o.order_id)), 0) AS expected_std_error
+  FROM (SELECT DISTINCT metrics_id, writer_id, date_observation FROM score_history) h
+  JOIN all_obs o ON o.metrics_id = h.metrics_id AND o.writer_id = h.writer_id AND o.date_observation <= h.date_observation
+  GROUP BY h.metrics_id, h.writer_id, h.date_observation)""",
+) + f"""SELECT h.id, h.metrics_id, h.writer_id, h.date_observation, e.expected_value, e.expected_count, e.expected_std_error,
+       coalesce(h.observation_count = e.expected_count AND {_close("h.metrics_value", "e.expected_value")}
+         AND {_close("h.std_error", "e.expected_std_error")} AND {_close("h.top_quantile", "0.8")}, FALSE) AS agrees
+FROM score_history h LEFT JOIN expected e
+  ON e.metrics_id = h.metrics_id AND e.writer_id = h.writer_id AND e.date_observation = h.date_observation"""
 
 
 def _load_report() -> str:

@@ -73,14 +73,15 @@ class MetricSpec:
     ``extract(tables, date_start, end_date)`` returns observations with at least
     ``order_id, writer_id, date_observation, metrics_value``. Any DataFrame with
     those columns gets scoring, replay and storage.
-    ``top_quantile`` optionally maps the writer scores to a per-writer value.
+    ``top_quantile`` is a constant, or maps the writer scores to scores that carry a
+    value for each writer.
     """
 
     metrics_id: int
     name: str
     extract: Callable[..., DataFrame]
     threshold: float = BAN_THRESHOLD
-    top_quantile: Callable[[DataFrame], Column] | None = field(default=None)
+    top_quantile: float | Callable[[DataFrame], DataFrame] | None = field(default=None)
 
 
 OBSERVATION_COLUMNS = ("order_id", "writer_id", "date_observation", "metrics_value")
