@@ -11,7 +11,8 @@ time. Scoring runs in Spark tasks and returns one row per document.
 
 Nulls and odd input: a null text, or one without a letter, gets the language
 ``und`` and score 0. Documents with a null language are not used for training. If
-there is no labelled document at all, every text is ``und``. Rows repeated with
+there is no labelled document at all, texts with letters get ``mis`` and score 0:
+they are in some language, but no name for it is known. Rows repeated with
 one id are each scored. An empty table gives no rows.
 """
 
@@ -32,6 +33,7 @@ from penscore.llm.blocks import bound_batches, text_bytes
 from penscore.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
+UNNAMED = "mis"
 WINDOW = 64
 HIDDEN = 8
 
@@ -146,7 +148,7 @@ def score_texts(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, win
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every row: id, lang_pred and score."""
+    """Predict the language of every row: id, lang_pred, score and whether the text has a letter."""
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -161,13 +163,16 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
             for i in np.flatnonzero(~found & (np.diff(offsets) > 0)):
                 found[i] = has_letter(texts[i].as_py())
             if net is None:
-                names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                names, scores = [UNNAMED if ok else UNKNOWN for ok in found], np.zeros(len(texts))
             else:
                 chances = score_texts(net, data, offsets)
                 best = chances.argmax(axis=1)
                 names = [net.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), found.tolist())]
                 scores = np.where(found, chances.max(axis=1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(found)],
+                names=["id", "lang_pred", "score", "has_letter"],
+            )
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(predict, "id long, lang_pred string, score double")
+    return rows.mapInArrow(predict, "id long, lang_pred string, score double, has_letter boolean")

@@ -15,7 +15,7 @@ from penscore.sources.stores import materialize
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents written in some language: those without any letter go."""
     found = language.identify(docs, language.fit(docs))
-    rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("id").alias("rejected_id"))
+    rejected = found.where(~F.col("has_letter")).select(F.col("id").alias("rejected_id"))
     rejected = materialize(rejected, "rejected_documents")
     return docs.join(rejected, docs["doc_id"] == F.col("rejected_id"), "left_anti")
 

@@ -260,7 +260,10 @@ def test_pipeline_stages_keep_document_columns(spark, texts):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["language", "exact duplicates", "near duplicates", "source mix", "packing"]
     left = corpus_pipeline.STAGES[0][1](spark, docs, "")
-    assert left.columns == docs.columns and left.count() == sum(any(c.isalpha() for c in t or "") for t in texts)
+    lettered = sum(any(c.isalpha() for c in t or "") for t in texts)
+    assert left.columns == docs.columns and left.count() == lettered
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.STAGES[0][1](spark, unlabelled, "").count() == lettered
 
 
 def test_digest_is_the_plain_sha256(spark):
