@@ -1,10 +1,16 @@
 """Tokenize documents and pack them into training sequences of equal length.
 
 Each document becomes its token ids and an end id. Documents longer than a
-sequence are first cut into full windows. The remaining pieces go to groups of
-bounded size by a hash, and each group is packed by best-fit decreasing: pieces
-are taken from long to short, and a segment tree over remaining capacities finds
-the fullest open window that still has room.
+sequence are first cut into full windows. The pieces go to groups of bounded size,
+and each group is packed by best-fit decreasing: pieces are taken from long to
+short, and a segment tree over remaining capacities finds the fullest open window
+that still has room.
+
+Every document has a place on a line as long as all texts together, and a group is
+a stretch of that line. The place is a hash of the id or, for documents stored in
+training order, where the text lies in its Parquet files. Groups, and sequences
+within a group, are numbered along the line, so sequences in order of their number
+follow the order of the documents.
 
 Windows left with more than ``slack`` unused places are taken apart again: their
 pieces are laid end to end and cut into full windows, and the last part of a group
@@ -24,15 +30,21 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from penscore.llm.blocks import bound_batches
+from penscore.sources.stores import materialize
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 GROUP_BYTES = 4 << 20
+# Documents in order get smaller groups where that is needed for this many of them.
+ORDERED_GROUPS, LEAST_GROUP_BYTES = 64, 1 << 19
+# Rows of a file whose place is found together.
+BLOCK_ROWS = 32
 
-PIECES = "id long, start long, doc_tokens long, token_ids binary"
+PIECES = "place long, id long, start long, doc_tokens long, token_ids binary"
 PACKED = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
@@ -126,15 +138,30 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
+def _file_places(docs: DataFrame, volume: Column) -> DataFrame:
+    """Where each block of rows begins when the files are read one after the other: file, block and block_place."""
+    file = F.col("_metadata.file_path").alias("file")
+    block = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS).alias("block")
+    blocks = materialize(docs.groupBy(file, block).agg(F.sum(volume).alias("volume")), "block_volumes")
+    # One row per file. Part numbers of more than five digits make longer names.
+    before = W.orderBy(F.length("file"), "file").rowsBetween(W.unboundedPreceding, -1)
+    files = blocks.groupBy("file").agg(F.sum("volume").alias("volume"))
+    files = files.select("file", F.coalesce(F.sum("volume").over(before), F.lit(0)).alias("file_place"))
+    inside = W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)
+    begins = blocks.select("file", "block", F.coalesce(F.sum("volume").over(inside), F.lit(0)).alias("begin"))
+    return begins.join(F.broadcast(files), "file").select("file", "block", (F.col("file_place") + F.col("begin")).alias("block_place"))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, slack: int = 32,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", in_file_order: bool = False,
 ) -> DataFrame:
     """Pack all documents; ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file.
 
     Returns one row per piece: id, start (tokens of its document before it),
     length, doc_tokens, sequence_id, offset in the sequence, and token_ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. With ``in_file_order`` the sequences
+    follow the order of the rows in the Parquet files that ``docs`` was read from.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -147,29 +174,40 @@ def pack_documents(
             for first in range(0, len(batch), 100):
                 part = batch.slice(first, 100)
                 rows = []
-                for id_, t in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for place, id_, t in zip(*(c.to_pylist() for c in part.columns)):
                     ids = np.append(encode(t), end_id).astype("<u4")
-                    rows += [(id_, s, len(ids), ids[s : s + size].tobytes()) for s in range(0, len(ids), size)]
+                    rows += [(place, id_, s, len(ids), ids[s : s + size].tobytes()) for s in range(0, len(ids), size)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["id", "start", "doc_tokens", "token_ids"],
+                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                    names=["place", "id", "start", "doc_tokens", "token_ids"],
                 )
 
-    def place(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending"), ("start", "ascending"), ("token_ids", "ascending")])
+    def arrange(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("place", "id", "start", "token_ids")])
         raw = table.column("token_ids").to_pylist()
         found = pack([len(t) // 4 for t in raw], size, slack)
         piece, begin, end, window, offset = (np.array(c, np.int64) for c in zip(*found))
         taken = table.select(["id", "start", "doc_tokens"]).take(piece)
+        # Windows in order of the mean rank of their tokens' pieces.
+        rank = np.bincount(window, piece * (end - begin)) / np.bincount(window, end - begin)
+        window = np.argsort(np.argsort(rank, kind="stable"))[window]
         return pa.table({
             "id": taken["id"], "start": pa.array(taken["start"].to_numpy() + begin), "length": end - begin,
             "doc_tokens": taken["doc_tokens"], "sequence_id": (key[0].as_py() << 32) + window, "offset": offset,
             "token_ids": pa.array([raw[p][4 * a : 4 * b] for p, a, b in zip(piece, begin, end)], pa.binary()),
         })
 
-    volume = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 1
-    groups = max(1, -(-volume // GROUP_BYTES))
-    pieces = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).mapInArrow(cut, PIECES)
-    group = F.pmod(F.xxhash64("id", "start"), F.lit(groups)).alias("group")
-    return pieces.select("*", group).groupBy("group").applyInArrow(place, PACKED)
-
+    volume = F.octet_length(text) + F.lit(1).cast("long")
+    total = docs.agg(F.sum(volume)).first()[0] or 1
+    own = F.col(id_col).cast("long").alias("id"), text.alias("text")
+    if in_file_order:
+        group_bytes = min(GROUP_BYTES, max(LEAST_GROUP_BYTES, total // ORDERED_GROUPS))
+        row = F.col("_metadata.row_index")
+        rows = docs.select(F.col("_metadata.file_path").alias("file"), F.floor(row / BLOCK_ROWS).alias("block"), (row % BLOCK_ROWS).alias("turn"), *own)
+        placed = rows.join(_file_places(docs, volume), ["file", "block"]).select((F.col("block_place") + F.col("turn")).alias("place"), "id", "text")
+    else:
+        group_bytes = GROUP_BYTES
+        placed = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(total)).alias("place"), *own)
+    # A text has no more tokens than bytes, so a long one reaches no further than the next text's place.
+    group = F.floor((F.col("place") + F.col("start")) / group_bytes).alias("group")
+    return placed.mapInArrow(cut, PIECES).select("*", group).groupBy("group").applyInArrow(arrange, PACKED)

@@ -38,8 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of 2,048 tokens, one row per piece of a document.
+    """Training sequences of 2,048 tokens in the order of the stored documents, one row per piece of a document.
 
     The tokenizer file is read from the folder that TOKENIZER_DIR names.
     """
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json", in_file_order=True)

@@ -211,6 +211,21 @@ def test_packed_pieces_rebuild_every_document(docs, texts, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_sequences_follow_the_order_of_stored_documents(spark, tmp_path):
+    rng = random.Random(6)
+    rows = [((k * 7919) % 3000, words(rng, rng.randint(50, 800))) for k in range(3000)]
+    stored = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    stored.write.option("maxRecordsPerFile", 700).parquet(str(tmp_path / "docs"))
+    path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
+    packed = packing.pack_documents(spark.read.parquet(str(tmp_path / "docs")), path, in_file_order=True).collect()
+    rank = {id_: k for k, (id_, _) in enumerate(rows)}
+    assert {r["id"] for r in packed} == set(rank)
+    number = {s: k for k, s in enumerate(sorted({r["sequence_id"] for r in packed}))}
+    places = np.array([(rank[r["id"]] / len(rank), number[r["sequence_id"]] / len(number)) for r in packed])
+    assert np.abs(places[:, 0] - places[:, 1]).max() < 0.15
+
+
 def test_best_fit_takes_the_tightest_window():
     tree = packing.CapacityTree(10)
     for window, capacity in enumerate((9, 4, 6)):
