@@ -1,8 +1,7 @@
 """Document fingerprints that tell which paragraphs two versions do not share.
 
-A text is cut into paragraphs (lines; sentences too in texts under ``FINE_BELOW``
-characters), and each distinct paragraph has a 63-bit digest that carries its own
-checksum. The fingerprint is an invertible Bloom lookup table: three rows of cells,
+A text is cut into paragraphs (lines and the sentences in them), and each distinct
+paragraph has a 63-bit digest that carries its own checksum. The fingerprint is an invertible Bloom lookup table: three rows of cells,
 and every digest is combined by exclusive or into one cell of each row.
 
 Combining the cells of two fingerprints cancels the digests they share. What is left
@@ -36,18 +35,17 @@ ROWS = 3
 # Cells in a row of the first table and of those for retries.
 TABLES = (16, 64, 256)
 PEEL_ROUNDS = 12
-FINE_BELOW = 2000
 CHECK_BITS = 22
 CHECK_MASK = (1 << CHECK_BITS) - 1
 
 
-def digests(text: Column, fine: Column) -> Column:
+def digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs: a hash and, in the low bits, its checksum."""
     def digest(paragraph: Column) -> Column:
         value = F.shiftrightunsigned(F.xxhash64(paragraph), CHECK_BITS + 1)
         return F.shiftleft(value, CHECK_BITS).bitwiseOR(F.xxhash64(value).bitwiseAND(F.lit(CHECK_MASK)))
 
-    parts = F.when(fine, F.split(text, r"\n|(?<=[.!?|]) ")).otherwise(F.split(text, "\n"))
+    parts = F.split(text, r"\n|(?<=[.!?|]) ")
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), digest))
 
 
@@ -57,7 +55,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _home(place: Column, cells: Column) -> Column:
-    """Which bits of a digest (13 for each row) lead to a cell, and their value there. ``cells`` is a power of 2."""
+    """Which bits of a digest (13 for each row) lead to a cell, and their value there. ``cells`` is a power of 4."""
     shift = F.lit(CHECK_BITS) + 13 * F.floor(place / cells).cast("int")
     return F.struct(shift.alias("shift"), (cells - 1).cast("long").alias("bits"), (place % cells).cast("long").alias("value"))
 
@@ -68,11 +66,26 @@ def _belongs(digest: Column, home: Column) -> Column:
 
 def _combine(values: Column, found: Column, cells: Column) -> Column:
     """Combine the digests ``found`` with their cells: adds them, or removes those already there."""
-    def cell(value: Column, place: Column) -> Column:
-        own = _once(_home(place, cells), lambda home: F.filter(found, lambda d: _belongs(d, home)))
-        return F.aggregate(own, value, lambda total, digest: total.bitwiseXOR(digest))
+    # Digests are dealt to groups of cells first, then to the cells of a group.
+    side = F.sqrt(cells).cast("int")
 
-    return F.transform(values, cell)
+    def share(digests: Column, shift: Column, value: Column) -> Column:
+        bits = (side - 1).cast("long")
+        return F.filter(digests, lambda d: F.call_function("shiftright", d, shift).bitwiseAND(bits) == value)
+
+    def row(shift: Column) -> Column:
+        def cell(own: Column, low: Column) -> Column:
+            return F.aggregate(share(own, shift, low), F.lit(0).cast("long"), lambda total, digest: total.bitwiseXOR(digest))
+
+        def group(high: Column) -> Column:
+            own = share(found, shift + F.log2(side).cast("int"), high)
+            return _once(own, lambda o: F.transform(places, lambda low: cell(o, low)))
+
+        places = F.sequence(F.lit(0).cast("long"), (side - 1).cast("long"))
+        return F.flatten(F.transform(places, group))
+
+    shifts = F.array(*(F.lit(CHECK_BITS + 13 * k) for k in range(ROWS)))
+    return F.zip_with(values, F.flatten(F.transform(shifts, row)), lambda value, change: value.bitwiseXOR(change))
 
 
 def table(values: Column, cells: Column) -> Column:
@@ -149,23 +162,20 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("own_id"),
         F.struct(
             F.expr("left(text, cast(floor(own_chars / 3) as int))").alias("tail"),
-            digests(F.col("text"), F.col("own_chars") < FINE_BELOW).alias("next"),
+            digests(F.col("text")).alias("next"),
         ).alias("given"),
     )
     given = given.groupBy("own_id").agg(F.min("given").alias("given"))
-    fine = F.col("n_chars") < FINE_BELOW
     joined = texts.join(given, texts["id"] == given["own_id"], "left").select(
         "id", "text", F.length("text").cast("long").alias("n_chars"), F.coalesce("given.tail", F.lit("")).alias("tail"),
         F.coalesce("given.next", F.array().cast("array<bigint>")).alias("next"),
     )
     edited = F.expr("concat(left(text, cast(n_chars - floor(n_chars / 3) as int)), left(tail, cast(floor(n_chars / 3) as int)))")
     cut = joined.withColumn("edited", edited).select(
-        "id", "n_chars", "edited", "next", digests(F.col("text"), fine).alias("own"), digests(F.col("edited"), fine).alias("changed"),
-        # An edited text's own fingerprint must not depend on the text it came from.
-        digests(F.col("edited"), F.length("edited") < FINE_BELOW).alias("changed_own"),
+        "id", "n_chars", "edited", "next", digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"),
     )
     return cut.select(
         "id", "n_chars", "edited", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed_own")).alias("edited_fingerprint"),
+        fingerprint(F.col("changed")).alias("edited_fingerprint"),
         F.transform(F.array("changed", "next"), lambda other: likeness(F.col("own"), other)).alias("near"),
     ).select("id", "n_chars", "edited", "fingerprint", "edited_fingerprint", F.col("near")[0].alias("near_edited"), F.col("near")[1].alias("near_next"))

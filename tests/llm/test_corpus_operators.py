@@ -159,12 +159,21 @@ def test_fingerprints_count_differing_paragraphs(spark, docs, texts, none):
         assert all(same)
     lines = [f"line {k}" for k in range(300)]
     pair = spark.createDataFrame([("\n".join(lines), "\n".join([*lines[:200], "other"]))], "a string, b string")
-    a, b = (fingerprints.digests(F.col(c), F.lit(False)) for c in "ab")
+    a, b = (fingerprints.digests(F.col(c)) for c in "ab")
     near = pair.select(a.alias("a"), b.alias("b")).select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0]
     assert near == pytest.approx(200 / 301)
     assert fingerprints.compare_versions(none).count() == 0
 
 
+def test_long_texts_on_one_line_are_compared_by_sentence(spark):
+    text = " ".join(f"Sentence number {k} of {n}." for n in (1, 2) for k in range(60))
+    rows = spark.createDataFrame([(1, text), (2, "Short. " * 9)], "doc_id long, text string")
+    found = {r["id"]: r for r in fingerprints.compare_versions(rows).collect()}[1]
+    own, edited = (set(t.replace(". ", ".\n").split("\n")) - {""} for t in (text, found["edited"]))
+    assert len(text) > 2000 and found["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
+    assert [int(found[c].split(":")[0]) for c in ("fingerprint", "edited_fingerprint")] == [len(own), len(edited)]
+
+
 def test_suffix_array_matches_sorting():
     rng = np.random.default_rng(1)
     for _ in range(200):
