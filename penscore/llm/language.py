@@ -5,8 +5,8 @@ a document's score is the softmax of their mean over its letters. Texts are cut
 into windows of equal length that run as one batch, so a long text costs as much
 per byte as a short one, and every byte of every text is read.
 
-Training takes a bounded sample of labelled documents (about ``sample`` rows,
-chosen by a hash of their id) and runs in numpy by backpropagation through
+Training takes a bounded sample of labelled documents (about 300 of each language,
+chosen by a hash of their id; all of a language that has fewer) and runs in numpy by backpropagation through
 time. Scoring runs in Spark tasks and returns one row per document.
 
 Nulls and odd input: a null text, or one without a letter, gets the language
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from penscore.llm import recurrent
 from penscore.llm.blocks import bound_batches, text_bytes
-from penscore.llm.sampling import bounded_sample
+from penscore.llm.sampling import sample_per_label
 
 UNKNOWN = "und"
 UNNAMED = "mis"
@@ -105,10 +105,10 @@ def train(texts: list[str], languages: list[str], steps: int = 500, batch: int =
     return model
 
 
-def fit(docs: DataFrame, sample: int = 1200, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
-    """Train on about ``sample`` labelled documents."""
+def fit(docs: DataFrame, sample: int = 300, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
+    """Train on about ``sample`` labelled documents of each language."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = bounded_sample(labelled, id_col, sample).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).collect()
+    rows = sample_per_label(labelled, id_col, lang_col, sample).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).collect()
     rows.sort()
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 

@@ -8,8 +8,8 @@ network reads windows of words that overlap by half, attends to the words that
 matter, and gives each window a chance. A document's score comes from a logistic
 model of the highest and the mean chance over all its windows.
 
-Training takes a bounded sample of labelled documents (about ``sample`` rows) and
-runs in numpy. While training, a document's evidence leaves out the documents of
+Training takes a bounded sample of labelled documents (about 3,000 toxic and 3,000
+clean ones; all of a label that has fewer) and runs in numpy. While training, a document's evidence leaves out the documents of
 its own fold, so rare words don't give their own label away.
 
 Nulls and odd input: null, empty and white-space texts have no windows and get the
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from penscore.llm import recurrent
 from penscore.llm.blocks import blocks, bound_batches
-from penscore.llm.sampling import bounded_sample
+from penscore.llm.sampling import sample_per_label
 from penscore.llm.shingles import SpanHasher, word_spans
 
 WINDOW, STRIDE = 32, 16
@@ -208,10 +208,10 @@ def score_texts(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(document_features(chances, text, n) @ model.pooling, -30, 30)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Train on about ``sample`` documents that have a label (0 or 1)."""
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Train on about ``sample`` documents of each label (0 or 1)."""
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("label"))
-    chosen = bounded_sample(marked, id_col, sample)
+    chosen = sample_per_label(marked, id_col, "label", sample)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = rows.join(chosen.withColumnRenamed(id_col, "id"), "id").select("id", "text", "label").collect()
     found.sort()

@@ -24,6 +24,7 @@ from penscore.llm import (
     packing,
     quality,
     repeated_passages,
+    sampling,
     toxicity,
 )
 from penscore.llm.components import connected_components
@@ -257,6 +258,12 @@ def test_language_on_held_out_texts(spark, none):
     assert language.fit(none) is None and language.identify(none, None).count() == 0
 
 
+def test_every_label_is_in_the_training_sample(spark):
+    rows = spark.range(50_000).selectExpr("id", "if(id % 25000 = 7, 'rare', if(id % 2 = 0, 'a', 'b')) AS label")
+    found = dict(sampling.sample_per_label(rows, "id", "label", 300).groupBy("label").count().collect())
+    assert found["rare"] == 2 and all(200 < found[k] < 400 for k in "ab")
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, none):
     rng = random.Random(9)
     def text(bad, toxic):
