@@ -24,7 +24,8 @@ Rows repeated with one id are each packed. An empty table gives no rows.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,11 +34,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from penscore.llm.blocks import bound_batches
 from penscore.sources.stores import materialize
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The fast encoder's pattern fails on about a million blanks in a row.
+LONG_BLANKS = re.compile(r"(?<!\s)\s{100000}")
 GROUP_BYTES = 4 << 20
 # Documents in order get smaller groups where that is needed for this many of them.
 ORDERED_GROUPS, LEAST_GROUP_BYTES = 64, 1 << 19
@@ -56,12 +60,24 @@ def _character_bytes() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE tokenizer file's content; special tokens count as ordinary text."""
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """The encoder of a byte-level BPE tokenizer file's content.
+
+    Texts that hold one of the file's added tokens, or a very long run of blanks,
+    are encoded by the tokenizers library, all others by a faster one with equal ids.
+    """
     stored, codes = json.loads(vocabulary), _character_bytes()
-    special = {token["content"] for token in stored.get("added_tokens", [])}
-    ranks = {bytes(codes[c] for c in word): k for word, k in stored["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"] for token in stored.get("added_tokens", [])}
+    ranks = {bytes(codes[c] for c in word): k for word, k in stored["model"]["vocab"].items() if word not in added}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(vocabulary))
+
+    def encode(text: str) -> np.ndarray:
+        if any(token in text for token in added) or LONG_BLANKS.search(text):
+            return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text)
+
+    return encode
 
 
 class CapacityTree:
@@ -169,7 +185,7 @@ def pack_documents(
     text = F.coalesce(F.col(text_col), F.lit(""))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode_to_numpy
+        encode = encoder(vocabulary.value)
         for batch in batches:
             for first in range(0, len(batch), 100):
                 part = batch.slice(first, 100)

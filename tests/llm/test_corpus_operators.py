@@ -243,6 +243,18 @@ def test_best_fit_takes_the_tightest_window():
     assert [tree.take(n) for n in (5, 5, 5, 4)] == [(6, 2), (9, 0), None, (4, 1)]
 
 
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_added_tokens_and_long_blanks_are_encoded_as_the_tokenizer_file_says():
+    from tokenizers import Tokenizer
+
+    with open(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json", encoding="utf-8") as file:
+        vocabulary = file.read()
+    encode, tokenizer = packing.encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    for text in ("one <|endoftext|> two<|endoftext|>", "a" + " " * 1_200_000 + "b", "plain  text\n"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 50256 in encode("one <|endoftext|> two")
+
+
 def test_language_on_held_out_texts(spark, none):
     rng = random.Random(8)
     sounds = {"aa": "ba no mi ta ra", "bb": "schu ktz grö eff", "cc": "xi qué zhu ño"}
