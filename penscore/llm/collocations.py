@@ -17,7 +17,6 @@ rows all count. An empty table, or one without frequent phrases, gives no rows.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,14 +76,18 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray,
 def _count(number: np.ndarray, lang: np.ndarray, left: np.ndarray, longest: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct phrases (language, then 1 to ``longest`` word labels) and their counts."""
     rows, counts = [], []
-    place, before, known = np.arange(len(number)), lang, np.arange(lang.max(initial=0) + 1)[:, None]
+    place, before, known = np.arange(len(number)), lang, np.arange(lang.max(initial=0) + 1, dtype=np.int32)[:, None]
     for length in range(1, longest + 1):
         fits = left[place] >= length
         place, before = place[fits], before[fits]
-        found, before, count = np.unique(before * size + number[place + length - 1], return_inverse=True, return_counts=True)
-        known = np.column_stack([known[found // size], found % size + 1])
+        found, *places, count = np.unique(
+            before * size + number[place + length - 1], return_inverse=length < longest, return_counts=True
+        )
+        first, last = np.divmod(found, size)
+        known = np.column_stack([known[first], (last + 1).astype(np.int32)])
         rows.append(np.pad(known, ((0, 0), (0, longest - length))))
         counts.append(count)
+        before = places[0] if places else None
     return np.concatenate(rows), np.concatenate(counts)
 
 
@@ -96,7 +99,14 @@ def _parts(hashes: np.ndarray, phrases: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter((0, *(zlib.crc32(w) + 1 for w in words.to_pylist())), np.uint64, len(words) + 1)
+    """A hash of each label's word: a polynomial in its bytes; 0 for label 0."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].astype(np.uint64) + np.uint64(1)
+    length = np.diff(ends)
+    powers = np.cumprod(np.full(length.max(initial=0), T.MIX[0], np.uint64))
+    place = np.arange(len(raw)) - np.repeat(ends[:-1] - ends[0], length)
+    return np.concatenate([np.zeros(1, np.uint64), np.add.reduceat(raw * powers[place], ends[:-1] - ends[0])])
 
 
 def _counted(parts: int, longest: int):
@@ -122,7 +132,8 @@ def _counted(parts: int, longest: int):
             found, counts = _count(number, codes[row + text], left, longest, len(words))
             # Languages are labels of the first step, behind the words.
             found[:, 0] += len(words) + 1
-            part = _parts(_hashes(words), found, parts)
+            # Small numbers sort faster.
+            part = _parts(_hashes(words), found, parts).astype(np.min_scalar_type(parts))
             order = np.argsort(part, kind="stable")
             found, counts, part = found[order], counts[order], part[order]
             begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))

@@ -46,7 +46,7 @@ def _register(begin: np.ndarray, length: np.ndarray, label: np.ndarray, value: n
     for factor in MIX[2:]:
         mixed = (step ^ (step >> np.uint64(31))) * factor
         sums.append(np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin))
-    order = np.argsort(sums[0], kind="stable")
+    order = np.argsort(sums[0])
     new = np.ones(len(order), bool)
     new[1:] = False
     for key in (*sums, length):
@@ -91,7 +91,7 @@ def sorted_sums(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     """Sorted, distinct rows and the sum of each row's counts."""
     width = int(rows.max(initial=0)) + 1
     if width ** rows.shape[1] < 1 << 63:
-        key = rows[:, 0]
+        key = rows[:, 0].astype(np.int64)
         for column in rows.T[1:]:
             key = key * width + column
         order = np.argsort(key, kind="stable")
@@ -106,23 +106,23 @@ def sorted_sums(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def relabel(words: pa.Array, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Keep only the words that occur in ``rows``, in the same order."""
-    used = np.zeros(len(words) + 1, np.int64)
+    used = np.zeros(len(words) + 1, np.int32)
     used[rows.ravel()] = 1
     used[0] = 0
     kept = np.flatnonzero(used) - 1
-    return words.take(pa.array(kept)), (np.cumsum(used) * used)[rows]
+    return words.take(pa.array(kept)), (np.cumsum(used, dtype=np.int32) * used)[rows]
 
 
 def union(automata: list[Automaton]) -> Automaton:
     """All phrases of the automata, with their counts added up."""
     encoded = pa.concat_arrays([a.words for a in automata]).dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(1, len(order) + 1)
     label = rank[encoded.indices.to_numpy()]
     rows, counts, first = [], [], 0
     for automaton in automata:
-        mine = np.concatenate([[0], label[first : first + len(automaton.words)]])
+        mine = np.append(np.int32(0), label[first : first + len(automaton.words)])
         first += len(automaton.words)
         found, count = phrases(automaton)
         rows.append(mine[found])
