@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from penscore.llm import (
     archive,
+    collocations,
     digest_index,
     fingerprints,
     language,
@@ -116,3 +117,8 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
         "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return collocations.collocations(_documents(spark, tables_dir), longest=3, least=10, best=2000)
