@@ -73,12 +73,15 @@ def _first_edits(places: DataFrame, edges: DataFrame) -> DataFrame:
     met = places.join(edges, ["level", "node"]).where("label <> own")
     more = F.expr("substring(path, depth + 1, step + 1)")
     # Each pair is found from its longer word, or from the lesser of two equally long ones.
+    single = F.col("step") == 1
     replaced = (
         (F.length("label") == F.length("own")) & (F.col("label") > F.col("own"))
         & (F.endswith("label", F.lit(END)) == F.endswith("own", F.lit(END)))
-        & (F.levenshtein("label", "own", 1) == 1)
+        & (single | (F.levenshtein("label", "own", 1) == 1))
+    )
+    deleted = F.when(single, F.col("label") == F.substring(more, 2, 1)).otherwise(
+        (F.length("label") + 1 == F.length(more)) & (F.levenshtein("label", more, 1) == 1)
     )
-    deleted = (F.length("label") + 1 == F.length(more)) & (F.levenshtein("label", more, 1) == 1)
     # One edge can be both, as in "bé": "é" replaces "b", or "b" is deleted.
     taken = F.array(F.when(replaced, F.length("own")), F.when(deleted, F.length(more)))
     return met.withColumn("read", F.explode(F.array_compact(taken))).select(

@@ -7,14 +7,16 @@ row yet, or when its count differs or a value is not close to the latest row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from penscore.functions.columns import finite_or_null, is_close, safe_std_error, ts_lit
+from penscore.functions.columns import CHANGE_ATOL, CHANGE_RTOL, finite_or_null, is_close, safe_std_error, ts_lit
 from penscore.operators.replay import interval_moments, merged_statistics, running_moments
 from penscore.spec import DEFAULT_TOP_QUANTILE, HISTORY_COLUMNS, SCORE_COLUMNS
 
@@ -161,52 +163,49 @@ def fold_changes(scores: DataFrame, seed: DataFrame | None = None, order: str =
     """Keep each pair's first score and every later one that differs from the last kept.
 
     A sequential fold per (metric, writer) in ``order``: drift is measured from
-    the last kept row, so small steps can add up to a kept row. A change of
-    count always keeps the row, so the fold only has to walk runs of equal
-    counts; each run is folded with ``aggregate`` over its rows, JVM-side.
-    ``seed`` (latest stored rows) is the last kept row before the first run.
+    the last kept row, so small steps can add up to a kept row. The rows stream
+    through their tasks sorted by pair and order, and only the last kept row is
+    remembered, so a pair may have any number of rows. ``seed`` (latest stored
+    rows) goes before each pair's first row.
     """
     keys = ["metrics_id", "writer_id"]
-    w = Window.partitionBy(*keys).orderBy(order)
-    staged = scores.withColumn(
-        "_run",
-        F.sum(
-            F.when(F.lag("observation_count").over(w).eqNullSafe(F.col("observation_count")), 0).otherwise(1)
-        ).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    row_cols = [c for c in scores.columns if c not in keys]
-    runs = staged.groupBy(*keys, "_run").agg(
-        F.sort_array(F.collect_list(F.struct(F.col(order).alias("_o"), *row_cols))).alias("_rows")
-    )
+    rows = scores.withColumn("_seed", F.lit(False))
     if seed is not None:
-        s = seed.select(
-            *keys,
-            F.lit(1).cast(LongType()).alias("_run"),
-            F.col("observation_count").alias("_s_count"),
-            *[F.col(c).alias(f"_s_{c}") for c in COMPARED],
-        )
-        runs = runs.join(s, [*keys, "_run"], "left")
-        seeded = F.col("_s_count").isNotNull() & F.col("_s_count").eqNullSafe(F.col("_rows")[0]["observation_count"])
-    else:
-        runs = runs.select("*", *[F.lit(None).cast("double").alias(f"_s_{c}") for c in COMPARED])
-        seeded = F.lit(False)
-    elem = runs.schema["_rows"].dataType.elementType
-    init = F.struct(
-        seeded.alias("has"),
-        *[F.col(f"_s_{c}").cast("double").alias(c) for c in COMPARED],
-        F.array().cast(f"array<{elem.simpleString()}>").alias("kept"),
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        same = acc["has"]
-        for c in COMPARED:
-            same = same & is_close(acc[c], x[c])
-        taken = F.struct(
-            F.lit(True).alias("has"),
-            *[x[c].cast("double").alias(c) for c in COMPARED],
-            F.concat(acc["kept"], F.array(x)).alias("kept"),
-        )
-        return F.when(same, acc).otherwise(taken)
-
-    folded = runs.select(*keys, F.explode(F.aggregate("_rows", init, step)["kept"]).alias("r"))
-    return folded.select(*keys, *[F.col(f"r.{c}").alias(c) for c in row_cols]).select(*scores.columns)
+        stored = seed.join(scores.select(*keys), keys, "left_semi")
+        compared = stored.select(*keys, "observation_count", *COMPARED, F.lit(True).alias("_seed"))
+        rows = rows.unionByName(compared, allowMissingColumns=True)
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.desc("_seed"), order)
+    return ordered.mapInArrow(_kept_rows(scores.columns), scores.schema)
+
+
+def _kept_rows(columns: Sequence[str]):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, count, last = None, None, ()
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = [batch[c].to_numpy(zero_copy_only=False) for c in ("metrics_id", "writer_id")]
+            # Counts are never negative, so -1 can stand for none.
+            counts = batch["observation_count"].fill_null(-1).to_numpy()
+            seeds = batch["_seed"].to_numpy(zero_copy_only=False)
+            fields = np.column_stack([batch[c].cast(pa.float64()).fill_null(0.0).to_numpy() for c in COMPARED])
+            # A new pair or count always begins a run, whose first row is kept.
+            begins = np.ones(len(batch), bool)
+            begins[1:] = (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1]) | (counts[1:] != counts[:-1])
+            begins[0] = pair != (keys[0][0], keys[1][0]) or count != counts[0]
+            kept = begins.copy()
+            # Only the other rows have to be compared one by one.
+            before = -1
+            for row in np.flatnonzero(~begins).tolist():
+                if begins[before + 1 : row].any():
+                    last = tuple(fields[before + 1 + np.flatnonzero(begins[before + 1 : row])[-1]].tolist())
+                now = tuple(fields[row].tolist())
+                if any(abs(o - n) > CHANGE_ATOL + CHANGE_RTOL * abs(n) for o, n in zip(last, now)):
+                    kept[row], last = True, now
+                before = row
+            if begins[before + 1 :].any():
+                last = tuple(fields[before + 1 + np.flatnonzero(begins[before + 1 :])[-1]].tolist())
+            pair, count = (keys[0][-1], keys[1][-1]), counts[-1]
+            yield batch.filter(pa.array(kept & ~seeds)).select(list(columns))
+
+    return keep

@@ -113,6 +113,7 @@ def interval_moments(obs: DataFrame, keys: Sequence[str], extra: Sequence[Column
         *extra,
         F.count(v).alias("_n"),
         F.avg(v).alias("_mean"),
+        F.sum(v).alias("_sum"),
         (F.var_pop(v) * F.count(v)).alias("_m2"),
         F.count("order_id").alias("_orders"),
         F.max("date_observation").alias("_last"),
@@ -139,6 +140,7 @@ def running_moments(moments: DataFrame, keys: Sequence[str], order: str) -> Data
     return moments.withColumn("_shift", F.coalesce(shift, F.lit(0.0))).select(
         "*",
         F.sum("_n").over(run).alias("_tot"),
+        F.sum("_sum").over(run).alias("_value_sum"),
         F.sum(F.when(F.col("_n") > 0, F.col("_n") * d)).over(run).alias("_t1"),
         F.sum(F.when(F.col("_n") > 0, F.col("_m2") + F.col("_n") * d * d)).over(run).alias("_t2"),
         F.sum("_orders").over(run).alias("_count"),
@@ -147,9 +149,13 @@ def running_moments(moments: DataFrame, keys: Sequence[str], order: str) -> Data
 
 
 def merged_statistics() -> tuple[Column, Column]:
-    """Mean and sample deviation from the columns of ``running_moments``."""
+    """Mean and sample deviation from the columns of ``running_moments``.
+
+    The mean is a plain quotient, so equal rates of whole numbers are equal doubles,
+    whatever cutoffs their observations fell into.
+    """
     n = F.col("_tot").cast(DoubleType())
-    mean = F.when(F.col("_tot") > 0, F.col("_shift") + F.col("_t1") / n)
+    mean = F.when(F.col("_tot") > 0, F.col("_value_sum") / n)
     m2 = F.greatest(F.col("_t2") - F.col("_t1") * F.col("_t1") / n, F.lit(0.0))
     return mean, F.when(F.col("_tot") > 1, F.sqrt(m2 / (n - 1)))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import TimestampNTZType
 from penscore.functions.columns import micros_between, period_micros, ts_lit
 from penscore.operators import history as H
 from penscore.operators.observations import all_observations
+from penscore.operators.peers import PeerTiers
 from penscore.operators.replay import HOUR, cutoff_time, final_cutoff_scores, replay_bounds, scores_as_of
 from penscore.operators.scoring import metric_summary, require_observation_columns, writer_scores
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
@@ -116,7 +117,7 @@ def backfill(
     obs: DataFrame | None = None,
     names: Mapping[int, str] | None = None,
     threshold: float = BAN_THRESHOLD,
-    top_quantile: float | None = None,
+    top_quantile: float | PeerTiers | None = None,
 ) -> DataFrame:
     """Build the change-only history cutoff by cutoff, then store final summaries.
 
@@ -126,7 +127,8 @@ def backfill(
     seen by then, so rows that arrived late reach the history. One-shot
     refreshes leave this progress alone. ``until`` stops after the cutoffs
     before it (and then leaves the summaries untouched, as a stopped run would).
-    Returns the rows appended by this run.
+    With ``PeerTiers`` as top quantile, writers are also stored where only their
+    place among the others changed. Returns the rows appended by this run.
     """
     if obs is None:
         obs = all_observations(tables, date_start, None, metrics)
@@ -140,7 +142,11 @@ def backfill(
     # One row per metric; fixed here, since the run changes the progress it reads.
     grid = materialize(grid, "backfill_grid")
     seed = H.latest_scores(history.read())
-    scores = scores_as_of(obs, period, top_quantile=top_quantile, bounds=grid)
+    ranked = isinstance(top_quantile, PeerTiers)
+    scores = scores_as_of(obs, period, top_quantile=None if ranked else top_quantile, bounds=grid)
+    if ranked:
+        # Read by the population's sweep and by the writers that join it.
+        scores = top_quantile.along(materialize(scores, "score_changes"), grid, period)
     # Written once: numbering reads the rows twice.
     kept = materialize(H.fold_changes(scores, seed, order="k"), "kept_scores")
     numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)

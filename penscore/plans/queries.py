@@ -376,7 +376,14 @@ def custom_metric_backfill(spark, tables_dir):
     """The change-only history of a user-defined metric, the share of low ratings."""
     t = _tables(spark, tables_dir)
     hist, sums = _stores(spark, t, "custom_metric_backfill")
-    return custom.backfill_metric(custom.LOW_RATING_RATE, t, hist, sums, DATE_START, R.HOUR, MIN_OBS)
+    return custom.backfill_metric(custom.LOW_RATING_RATE, t, hist, sums, None, R.HOUR, MIN_OBS)
+
+
+def peer_ranked_backfill(spark, tables_dir):
+    """The history of refund rates whose top quantile places each writer among all others."""
+    t = _tables(spark, tables_dir)
+    hist, sums = _stores(spark, t, "peer_ranked_backfill")
+    return custom.backfill_metric(custom.PEER_REFUND_RATE, t, hist, sums, DATE_START, R.HOUR, MIN_OBS)
 
 
 def history_reconciliation(spark, tables_dir):
