@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from penscore.functions.columns import CHANGE_ATOL, CHANGE_RTOL, finite_or_null, is_close, safe_std_error, ts_lit
-from penscore.operators.replay import interval_moments, merged_statistics, running_moments
+from penscore.functions.columns import CHANGE_ATOL, CHANGE_RTOL, is_close, micros_between, ts_lit
+from penscore.operators.asof import scores_at
 from penscore.spec import DEFAULT_TOP_QUANTILE, HISTORY_COLUMNS, SCORE_COLUMNS
 
 COMPARED = ("metrics_value", "std_error", "top_quantile")
@@ -98,28 +98,14 @@ def new_writers(scores: DataFrame, history: DataFrame) -> DataFrame:
 def reconcile(history: DataFrame, obs: DataFrame) -> DataFrame:
     """Recompute every stored score as of its own date and tell which rows still agree.
 
-    Observations are reduced to one row of moments for each interval between the
-    stored dates of their writer, so a busy writer's rows combine before the
-    shuffle and are never sorted together. Stored rows without a date, and those
-    without observations up to it, have no expected values and do not agree.
+    Stored rows without a date, and those without observations up to it, have no
+    expected values and do not agree.
     """
     keys = ["metrics_id", "writer_id"]
-    dated = history.where("metrics_id is not null and writer_id is not null and date_observation is not null")
-    dates = dated.groupBy(*keys).agg(F.collect_set("date_observation").alias("_dates"))
-    # The first stored date that sees the observation.
-    seen_at = F.array_min(F.filter("_dates", lambda d: d >= F.col("date_observation")))
-    moments = interval_moments(
-        obs.join(dates, keys).withColumn("_date", seen_at).where("_date is not null"), [*keys, "_date"]
-    )
-    ends = dates.select(*keys, F.explode("_dates").alias("_date"))
-    staged = running_moments(ends.join(moments, [*keys, "_date"], "left"), keys, "_date").where("_date_seen is not null")
-    mean, deviation = merged_statistics()
-    expected = staged.select(
-        *keys,
-        F.col("_date").alias("date_observation"),
-        finite_or_null(mean).alias("expected_value"),
-        F.col("_count").cast(LongType()).alias("expected_count"),
-        safe_std_error(deviation, F.col("_count")).alias("expected_std_error"),
+    dates = history.where("metrics_id is not null and writer_id is not null").select(*keys, F.col("date_observation").alias("at"))
+    expected = scores_at(dates.where("at is not null").distinct(), obs, inclusive=True).select(
+        *keys, F.col("at").alias("date_observation"), F.col("score_value").alias("expected_value"),
+        F.col("score_count").alias("expected_count"), F.col("score_std_error").alias("expected_std_error"),
     )
     agrees = (
         F.col("observation_count").eqNullSafe(F.col("expected_count"))
@@ -154,6 +140,24 @@ def assign_ids(df: DataFrame, base: int | Column, key: Sequence[str], order: Seq
     )
 
 
+def run_forward(history: DataFrame) -> DataFrame:
+    """The history without rows that a later one repeats or precedes in time.
+
+    After a backfill was repeated, a writer's scores run through the same past again.
+    A row is superseded if one with a greater id has an equal or earlier date; a NULL
+    date is earlier than all others. What is left rises in time with its ids, ends with
+    the same current score and doesn't change when repaired again.
+    """
+    first = F.coalesce(micros_between(ts_lit("1970-01-01 00:00:00"), "date_observation"), F.lit(-(2**63)))
+    later = Window.partitionBy("metrics_id", "writer_id").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        history.withColumn("_date", first)
+        .withColumn("_least", F.min("_date").over(later))
+        .where("_least is null or _date < _least")
+        .select(*history.columns)
+    )
+
+
 def history_rows(scores: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Scores in the history's column order (``id`` must be present)."""
     return scores.select(*HISTORY_COLUMNS, *extra)

@@ -18,12 +18,14 @@ from penscore.functions.columns import ts_lit
 from penscore.operators import history as H
 from penscore.operators import observations as O
 from penscore.operators import replay as R
+from penscore.operators.asof import scores_at
 from penscore.operators.population import summaries_as_of as _summaries_as_of
 from penscore.operators.scoring import metric_summary as _metric_summary
 from penscore.operators.scoring import population_share
 from penscore.operators.scoring import writer_scores as _writer_scores
 from penscore.plans import custom, jobs
 from penscore.session import apply_job_conf, scratch_path
+from penscore.sources.references import SCORING_LOOKUPS, missing_references
 from penscore.sources.schemas import SOURCE_TABLES
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
 from penscore.sources.tables import Tables, load_report
@@ -46,6 +48,14 @@ HISTORY_AS_OF = datetime(2022, 7, 1)
 RUN_TIME = datetime(2025, 3, 1)
 RESUME_STOP = datetime(2023, 1, 1)
 MIN_OBS = 50
+# Column prefixes of each metric in tables with one row per writer or order.
+SCORE_PREFIXES = {
+    CUSTOMER_RATING: "rating",
+    REASSIGN_RATE: "reassign",
+    CANCEL_RATE: "cancel",
+    PLAGIARISM_RATE: "plagiarism",
+    FINE_RATE: "fine",
+}
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -182,15 +192,8 @@ def metric_summary_at_time(spark, tables_dir):
 def writer_scorecard(spark, tables_dir):
     """One wide row per writer: value, count and error of each metric side by side."""
     s = _all_scores(spark, tables_dir)
-    prefixes = {
-        CUSTOMER_RATING: "rating",
-        REASSIGN_RATE: "reassign",
-        CANCEL_RATE: "cancel",
-        PLAGIARISM_RATE: "plagiarism",
-        FINE_RATE: "fine",
-    }
     aggs = []
-    for mid, pre in prefixes.items():
+    for mid, pre in SCORE_PREFIXES.items():
         on = F.col("metrics_id") == mid
         aggs += [
             F.max(F.when(on, F.col("metrics_value"))).alias(f"{pre}_value"),
@@ -392,6 +395,32 @@ def history_reconciliation(spark, tables_dir):
     return H.reconcile(t["score_history"], O.all_observations(t, DATE_START))
 
 
+def order_writer_features(spark, tables_dir):
+    """Every order with its writer's scores as they stood when it was placed.
+
+    Features for models that predict how orders end: the order's own observations
+    are left out, even if they are dated before it.
+    """
+    t = _tables(spark, tables_dir)
+    orders = t["work_orders"].select("order_id", "writer_id", "order_date")
+    metrics = F.explode(F.array(*[F.lit(m) for m in SCORE_PREFIXES])).alias("metrics_id")
+    moments = orders.where("writer_id is not null and order_date is not null").select(
+        metrics, "writer_id", F.col("order_date").alias("at"), F.col("order_id").alias("placed_order")
+    )
+    scored = scores_at(moments, _obs(spark, tables_dir), own_order="placed_order")
+    columns = []
+    for metric, prefix in SCORE_PREFIXES.items():
+        for name in ("value", "count", "std_error"):
+            columns.append(F.max(F.when(F.col("metrics_id") == metric, F.col(f"score_{name}"))).alias(f"{prefix}_{name}"))
+    wide = scored.groupBy(F.col("placed_order").alias("order_id")).agg(*columns)
+    return orders.join(wide, "order_id", "left")
+
+
+def dangling_references(spark, tables_dir):
+    """Values that the scoring jobs look up in another table and don't find there."""
+    return missing_references(_tables(spark, tables_dir), SCORING_LOOKUPS)
+
+
 def backfill_all_metrics(spark, tables_dir):
     t = _tables(spark, tables_dir)
     hist, sums = _stores(spark, t, "backfill_all_metrics")

@@ -570,6 +570,43 @@ def _load_report() -> str:
 
 LOAD_OPERATIONAL_TABLES = _load_report()
 
+
+def _missing(table: str, column: str, target: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, "
+        f"CAST({column} AS BIGINT) AS missing_value, count(*) AS row_count FROM {table} "
+        f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL) GROUP BY {column}"
+    )
+
+
+DANGLING_REFERENCES = " UNION ALL ".join([
+    _missing("ratings", "receiver_id", "users", "user_id"),
+    _missing("reassignments", "order_id", "work_orders", "order_id"),
+    _missing("reassignments", "reason_id", "reasons", "id"),
+    _missing("revisions", "order_id", "work_orders", "order_id"),
+    _missing("revisions", "order_id", "products", "order_id"),
+    _missing("similarity_reports", "revision_id", "revisions", "revision_id"),
+    _missing("balance_transactions", "order_id", "work_orders", "order_id"),
+])
+
+
+def _order_features() -> str:
+    columns = []
+    for metric, prefix in ((1, "rating"), (2, "reassign"), (3, "cancel"), (4, "plagiarism"), (5, "fine")):
+        mine = f"FILTER (WHERE o.metrics_id = {metric})"
+        columns += [
+            f"avg(o.metrics_value) {mine} AS {prefix}_value",
+            f"CASE WHEN count(o.metrics_id) {mine} > 0 THEN count(o.order_id) {mine} END AS {prefix}_count",
+            f"stddev_samp(o.metrics_value) {mine} / nullif(sqrt(count(o.order_id) {mine}), 0) AS {prefix}_std_error",
+        ]
+    return _with(all_obs_cte()) + f"""SELECT w.order_id, w.writer_id, w.order_date, {", ".join(columns)}
+FROM work_orders w LEFT JOIN all_obs o ON o.writer_id = w.writer_id AND o.date_observation < w.order_date
+  AND o.order_id IS DISTINCT FROM w.order_id
+GROUP BY w.order_id, w.writer_id, w.order_date"""
+
+
+ORDER_WRITER_FEATURES = _order_features()
+
 CUSTOM_METRIC_SCORES = _with(
     f"""refund_obs AS (
   SELECT o.order_id, o.writer_id, o.order_date AS date_observation,
