@@ -20,6 +20,7 @@ from penscore.operators.observations import all_observations
 from penscore.operators.peers import PeerTiers
 from penscore.operators.replay import HOUR, cutoff_time, final_cutoff_scores, replay_bounds, scores_as_of
 from penscore.operators.scoring import metric_summary, require_observation_columns, writer_scores
+from penscore.sources.current import CurrentScores
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
 from penscore.sources.tables import Tables
 from penscore.spec import (
@@ -66,19 +67,23 @@ def store_scores(
     as_of: datetime | None = None,
     names: Mapping[int, str] | None = None,
     threshold: float = BAN_THRESHOLD,
+    current: CurrentScores | None = None,
 ) -> DataFrame:
     """Append changed scores to the history, then upsert each metric's summary.
 
     ``scores`` must carry ``metrics_value_std`` (``writer_scores(keep_std=True)``).
-    Returns the appended history rows.
+    With ``current``, the stored scores are read from that table instead of the
+    history, and the table is brought up to date. Returns the appended history rows.
     """
     scores = scores.checkpoint(eager=True)
-    stored = H.latest_scores(H.of_writers(history.read(), scores))
+    stored = H.latest_scores(H.of_writers(history.read(), scores)) if current is None else current.read()
     changed = H.changed_scores(scores.select(*SCORE_COLUMNS), stored)
-    base = history.max_id()
+    base = (history if current is None else current).max_id()
     numbered = number_new_rows(changed, base)
     stamp = ts_lit(as_of) if as_of is not None else F.lit(None).cast(TimestampNTZType())
     appended = history.append(numbered.select(*HISTORY_COLUMNS, stamp.alias("as_of")))
+    if current is not None:
+        current.update()
     summaries.upsert(metric_summary(scores, min_obs_column(min_obs_count), names=names, threshold=threshold))
     return appended
 
@@ -93,6 +98,7 @@ def refresh(
     min_obs_count: int | Mapping[int, int] = BACKFILL_MIN_OBS_COUNT,
     as_of: datetime | None = None,
     before: datetime | None = None,
+    current: CurrentScores | None = None,
 ) -> DataFrame:
     """Score the given metrics now and store the results.
 
@@ -102,7 +108,7 @@ def refresh(
     obs = all_observations(tables, date_start, end_date, metrics)
     if before is not None:
         obs = obs.where(F.col("date_observation") < ts_lit(before))
-    return store_scores(writer_scores(obs, keep_std=True), history, summaries, min_obs_count, as_of)
+    return store_scores(writer_scores(obs, keep_std=True), history, summaries, min_obs_count, as_of, current=current)
 
 
 def backfill(
@@ -118,6 +124,7 @@ def backfill(
     names: Mapping[int, str] | None = None,
     threshold: float = BAN_THRESHOLD,
     top_quantile: float | PeerTiers | None = None,
+    current: CurrentScores | None = None,
 ) -> DataFrame:
     """Build the change-only history cutoff by cutoff, then store final summaries.
 
@@ -141,7 +148,7 @@ def backfill(
         grid = grid.withColumn("cutoff_count", F.greatest(F.least("cutoff_count", before), F.lit(0)).cast("long"))
     # One row per metric; fixed here, since the run changes the progress it reads.
     grid = materialize(grid, "backfill_grid")
-    seed = H.latest_scores(history.read())
+    seed = H.latest_scores(history.read()) if current is None else current.read()
     ranked = isinstance(top_quantile, PeerTiers)
     scores = scores_as_of(obs, period, top_quantile=None if ranked else top_quantile, bounds=grid)
     if ranked:
@@ -149,12 +156,14 @@ def backfill(
         scores = top_quantile.along(materialize(scores, "score_changes"), grid, period)
     # Written once: numbering reads the rows twice.
     kept = materialize(H.fold_changes(scores, seed, order="k"), "kept_scores")
-    numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)
+    numbered = number_new_rows(kept, (history if current is None else current).max_id(), by_cutoff=True)
     last = F.greatest("cutoff_count", "finished")
     progress = grid.select(
         "metrics_id", F.col("first_observation").alias("origin"), cutoff_time(last, period).alias("finished_at")
     )
     appended = history.append(numbered.select(*HISTORY_COLUMNS, "as_of"), progress)
+    if current is not None:
+        current.update()
     if until is None:
         final = final_cutoff_scores(obs, period, grid)
         summaries.upsert(metric_summary(final, min_obs_column(min_obs_count), names=names, threshold=threshold))

@@ -25,6 +25,7 @@ from penscore.operators.scoring import population_share
 from penscore.operators.scoring import writer_scores as _writer_scores
 from penscore.plans import custom, jobs
 from penscore.session import apply_job_conf, scratch_path
+from penscore.sources.current import CurrentScores
 from penscore.sources.references import SCORING_LOOKUPS, missing_references
 from penscore.sources.schemas import SOURCE_TABLES
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
@@ -434,6 +435,16 @@ def refresh_at_time(spark, tables_dir):
     return jobs.refresh(t, hist, sums, date_start=DATE_START, min_obs_count=MIN_OBS, as_of=SCORE_AS_OF, before=SCORE_AS_OF)
 
 
+def current_scores_table(spark, tables_dir):
+    """The table of current scores after two refreshes that keep it in step with the history."""
+    t = _tables(spark, tables_dir)
+    hist, sums = _stores(spark, t, "current_scores_table")
+    current = CurrentScores(hist, f"{hist.path}_current")
+    for as_of, before in ((SCORE_AS_OF, SCORE_AS_OF), (RUN_TIME, None)):
+        jobs.refresh(t, hist, sums, date_start=DATE_START, min_obs_count=MIN_OBS, as_of=as_of, before=before, current=current)
+    return current.read()
+
+
 def daily_backfill(spark, tables_dir):
     """The backfill on a daily grid, for histories where hourly cutoffs are too many."""
     t = _tables(spark, tables_dir)

@@ -29,7 +29,7 @@ STORED_HISTORY_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField("as_of",
 PROGRESS_SCHEMA = "metrics_id int, origin timestamp_ntz, finished_at timestamp_ntz"
 
 
-class _FileSystem:
+class FileSystem:
     """The Hadoop file system behind a path, as Spark itself uses it."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -102,7 +102,7 @@ class HistoryStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = _as_frame(spark, base, HISTORY_SCHEMA)
-        self._fs = _FileSystem(spark, self.path)
+        self._fs = FileSystem(spark, self.path)
 
     def appended(self) -> DataFrame | None:
         """Rows written by runs (not the base table), with ``as_of`` and ``run``."""
@@ -113,8 +113,11 @@ class HistoryStore:
         df = self.spark.read.schema(stored).option("basePath", self.path).parquet(self.path)
         return df.select(*HISTORY_COLUMNS, "as_of", F.col("run").cast("string").alias("run"))
 
-    def read(self, with_as_of: bool = False) -> DataFrame:
-        """The whole history: the base table plus every published run."""
+    def read(self, with_as_of: bool = False, after_id: int | None = None) -> DataFrame:
+        """The whole history: the base table plus every published run.
+
+        With ``after_id`` only rows with greater ids; files without any are skipped.
+        """
         parts = []
         if self.base is not None:
             parts.append(self.base.withColumn("as_of", F.lit(None).cast(TimestampNTZType())))
@@ -126,6 +129,8 @@ class HistoryStore:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        if after_id is not None:
+            out = out.where(F.col("id") > after_id)
         return out if with_as_of else out.drop("as_of")
 
     def max_id(self) -> int:
@@ -177,7 +182,7 @@ class SummaryStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = _as_frame(spark, base, SUMMARY_SCHEMA)
-        self._fs = _FileSystem(spark, self.path)
+        self._fs = FileSystem(spark, self.path)
 
     def read(self) -> DataFrame:
         if self._fs.has_data(self.path):

@@ -31,7 +31,7 @@ from penscore.operators.scoring import writer_scores
 from penscore.plans.jobs import number_new_rows
 from penscore.session import apply_job_conf, scratch_path
 from penscore.sources.schemas import TABLE_SCHEMAS
-from penscore.sources.stores import HistoryStore, _FileSystem, materialize
+from penscore.sources.stores import HistoryStore, FileSystem, materialize
 from penscore.sources.tables import Tables
 from penscore.spec import CANCEL_RATE, DEFAULT_DATE_START, HISTORY_COLUMNS, SCORE_COLUMNS
 
@@ -55,7 +55,7 @@ class StreamResult:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
         self.schema = StructType([*schema.fields, StructField("batch_number", LongType())])
-        self._fs = _FileSystem(spark, self.path)
+        self._fs = FileSystem(spark, self.path)
 
     def _numbers(self, kind: str) -> list[int]:
         return sorted(int(p.rsplit("=", 1)[1]) for p in self._fs.matching(f"{self.path}/{kind}=*"))
@@ -97,7 +97,7 @@ def run_to_completion(frame: DataFrame, keys: Sequence[str], result_path: str, c
     """
     spark = frame.sparkSession
     result = StreamResult(spark, result_path, keys, frame.schema)
-    if not result.is_empty() and not _FileSystem(spark, checkpoint).matching(f"{checkpoint}/offsets/*"):
+    if not result.is_empty() and not FileSystem(spark, checkpoint).matching(f"{checkpoint}/offsets/*"):
         raise ValueError(f"{result_path} holds results of another checkpoint than {checkpoint}")
     q = (
         frame.writeStream.outputMode("update")
@@ -238,7 +238,7 @@ def run_change_history(spark: SparkSession, scores: DataFrame, history: HistoryS
 def _source(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The table's file, or its part files if it is a folder; fails if it has neither."""
     path = f"{tables_dir}/{table}.parquet"
-    fs = _FileSystem(spark, path)
+    fs = FileSystem(spark, path)
     if not fs.has_parquet_files(path):
         raise FileNotFoundError(f"no Parquet file of table {table} at {path}")
     if fs.is_folder(path):
