@@ -213,7 +213,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "d
     marked = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("label"))
     chosen = sample_per_label(marked, id_col, "label", sample)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = rows.join(chosen.withColumnRenamed(id_col, "id"), "id").select("id", "text", "label").collect()
+    # Only about two samples of ids, so the texts stay where they are.
+    found = rows.join(F.broadcast(chosen.withColumnRenamed(id_col, "id")), "id").select("id", "text", "label").collect()
     found.sort()
     return train([r["text"] for r in found], [int(r["label"]) for r in found])
 
