@@ -26,16 +26,16 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from penscore.llm.blocks import bound_batches
-from penscore.llm.packing import encoder, read_text_file
+from penscore.llm.packing import character_bytes, encoder, read_text_file
 
 BEGIN, END = "<s>", "</s>"
 USER, USER_END = "[INST]", "[/INST]"
@@ -67,7 +67,8 @@ class Template:
         ))
         self.encode = encoder(vocabulary)
         self.width = "<u2" if self.first + len(CONTROLS) <= 1 << 16 else "<u4"
-        self._whole = Tokenizer.from_str(vocabulary)
+        codes = character_bytes()
+        self._bytes = {id_: bytes(codes[c] for c in token) for token, id_ in stored["model"]["vocab"].items() if token not in added}
 
     def escape(self, text: str) -> str:
         return self._escape.sub(r"\\", text)
@@ -77,12 +78,18 @@ class Template:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids that hold no control token, still escaped."""
-        return self._whole.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode()
+
+
+@lru_cache(maxsize=1)
+def template_of(vocabulary: str) -> Template:
+    """Workers run many tasks, and building a template takes longer than most of them."""
+    return Template(vocabulary)
 
 
 def _encoded(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = Template(vocabulary.value)
+        template = template_of(vocabulary.value)
         for batch in batches:
             tokens = [template.encode(template.escape(text or "")).astype(template.width).tobytes() for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -97,7 +104,7 @@ def _joined(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Join the turns of each conversation; they follow each other in order."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = Template(vocabulary.value)
+        template = template_of(vocabulary.value)
         ids = {text: np.array([id_], np.uint32) for text, id_ in template.ids.items()}
         none = object()
         current, start, parts, size, edges = none, 0, [], 0, []
@@ -155,29 +162,22 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     return ordered.mapInArrow(_joined(vocabulary), FORMATTED)
 
 
-def turns_of(template: Template, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-    """Role and text of every turn in a row's token ids."""
+def turns_of(template: Template, ids: np.ndarray) -> Iterator[tuple[str, str, int, int]]:
+    """Role and text of every turn in a row's token ids, still escaped, and where the text lies."""
     names = {id_: text for text, id_ in template.ids.items()}
     begin, role = 0, "assistant"
     for place in np.flatnonzero(ids >= template.first).tolist():
-        control, text = names[int(ids[place])], ids[begin:place]
+        control = names[int(ids[place])]
         if control == USER:
             role = "user"
         elif control == ROLE_END:
-            role = template.unescape(template.decode(text))
+            role = template.decode(ids[begin:place])
         elif control in (END, USER_END, TURN_END):
-            yield role, template.unescape(template.decode(text))
+            yield role, template.decode(ids[begin:place]), begin, place
             role = "assistant"
         begin = place + 1
 
 
-def learned_texts(template: Template, ids: np.ndarray, mask: np.ndarray) -> Iterator[str]:
-    """The texts under a row's loss mask, in order."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], mask, [0]])))
-    for begin, end in edges.reshape(-1, 2).tolist():
-        yield template.unescape(template.decode(ids[begin:end]))
-
-
 def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """What formatted conversations hold, to compare with their source.
 
@@ -191,7 +191,7 @@ def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     columns = [field.split()[0] for field in READ_BACK.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = Template(vocabulary.value)
+        template = template_of(vocabulary.value)
         lengths = {id_: len(text) for text, id_ in template.ids.items()}
         found = None
 
@@ -206,14 +206,18 @@ def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
                         done.append(finished())
                     found = dict(zip(columns, (conv, 0, sha256(), 0, sha256(), 0)))
                 ids = np.frombuffer(tokens, "<u4")
-                for role, text in turns_of(template, ids):
+                texts = {}
+                for role, text, begin, end in turns_of(template, ids):
+                    texts[begin, end] = text
                     found["n_turns"] += 1
-                    found["turns_sha256"].update(f"{role}\n{text}\n".encode())
-                for text in learned_texts(template, ids, np.frombuffer(mask, np.int8)):
+                    found["turns_sha256"].update(f"{template.unescape(role)}\n{template.unescape(text)}\n".encode())
+                    found["formatted_chars"] += len(text) + (len(role) if role not in ("user", "assistant") else 0)
+                edges = np.flatnonzero(np.diff(np.frombuffer(mask, np.int8), prepend=0, append=0))
+                for begin, end in edges.reshape(-1, 2).tolist():
+                    text = template.unescape(texts.get((begin, end)) or template.decode(ids[begin:end]))
                     found["loss_chars"] += len(text)
                     found["loss_sha256"].update(text.encode())
-                control = ids >= template.first
-                found["formatted_chars"] += sum(lengths[k] for k in ids[control].tolist()) + len(template.decode(ids[~control]))
+                found["formatted_chars"] += sum(lengths[k] for k in ids[ids >= template.first].tolist())
             yield pa.RecordBatch.from_pylist(done, READ_SCHEMA)
         if found:
             yield pa.RecordBatch.from_pylist([finished()], READ_SCHEMA)

@@ -52,7 +52,7 @@ PIECES = "place long, id long, start long, doc_tokens long, token_ids binary"
 PACKED = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
-def _character_bytes() -> dict[str, int]:
+def character_bytes() -> dict[str, int]:
     """Vocabulary files write each byte as one visible character: itself, or the next from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(visible))
@@ -66,7 +66,7 @@ def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     Texts that hold one of the file's added tokens, or a very long run of blanks,
     are encoded by the tokenizers library, all others by a faster one with equal ids.
     """
-    stored, codes = json.loads(vocabulary), _character_bytes()
+    stored, codes = json.loads(vocabulary), character_bytes()
     added = {token["content"] for token in stored.get("added_tokens", [])}
     ranks = {bytes(codes[c] for c in word): k for word, k in stored["model"]["vocab"].items() if word not in added}
     fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -20,7 +20,7 @@ An empty table gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penscore.session import scratch_path
@@ -70,7 +70,8 @@ def _at_levels(paths: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
 
 def _first_edits(places: DataFrame, edges: DataFrame) -> DataFrame:
     """States that have just made their edit: (level, path, taken, node)."""
-    met = places.join(edges, ["level", "node"]).where("label <> own")
+    # A node's length tells its level.
+    met = places.join(edges.drop("level"), "node").where("label <> own")
     more = F.expr("substring(path, depth + 1, step + 1)")
     # Each pair is found from its longer word, or from the lesser of two equally long ones.
     single = F.col("step") == 1
@@ -85,11 +86,16 @@ def _first_edits(places: DataFrame, edges: DataFrame) -> DataFrame:
     # One edge can be both, as in "bé": "é" replaces "b", or "b" is deleted.
     taken = F.array(F.when(replaced, F.length("own")), F.when(deleted, F.length(more)))
     return met.withColumn("read", F.explode(F.array_compact(taken))).select(
-        (F.col("level") + 1).alias("level"), "path", (F.col("depth") + F.col("read")).alias("taken"),
-        F.concat("node", "label").alias("node"),
+        (F.col("level") + 1).alias("level"), *_moved(F.col("depth") + F.col("read"))
     )
 
 
+def _moved(taken: Column) -> list[Column]:
+    """A state that has followed an edge; it goes on unless its node is a whole word."""
+    node = F.concat("node", "label")
+    return [F.col("path"), taken.alias("taken"), node.alias("node"), (~F.endswith(node, F.lit(END))).alias("open")]
+
+
 def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -106,21 +112,19 @@ def near_words(words: DataFrame) -> DataFrame:
     edges = _stored(places.select("level", "node", F.col("own").alias("label")).distinct(), scratch_path(spark, "trie_edges"), "level")
     # The states of each level are written once, below one folder, and read again by the next.
     folder = scratch_path(spark, "trie_states")
-    born = _stored(_first_edits(places, edges), f"{folder}/born=0")
-    states, every = born.limit(0).drop("level"), [f"{folder}/born=0"]
+    born = _stored(_first_edits(places, edges), f"{folder}/step=0", "open")
+    states, every = born.limit(0).drop("level"), [f"{folder}/step=0"]
     for level, (depth, step) in enumerate(steps):
         if depth <= shortest:
             continue
-        here = states.union(born.where(F.col("level") == level).drop("level")).where(~F.endswith("node", F.lit(END)))
+        here = states.union(born.where(F.col("level") == level).drop("level")).where("open")
         moved = here.withColumn("label", F.expr(f"substring(path, taken + 1, {step})")).join(
             edges.where(F.col("level") == level).drop("level"), ["node", "label"]
         )
-        every.append(f"{folder}/level={level}")
-        node = F.concat("node", "label").alias("node")
-        states = _stored(moved.select("path", (F.col("taken") + F.length("label")).alias("taken"), node), every[-1])
-    ended = spark.read.schema(states.schema).parquet(*every).where(
-        F.endswith("node", F.lit(END)) & (F.col("taken") == F.length("path"))
-    )
+        every.append(f"{folder}/step={level + 1}")
+        states = _stored(moved.select(*_moved(F.col("taken") + F.length("label"))), every[-1], "open")
+    reached = spark.read.schema(states.schema).option("basePath", folder).parquet(*every)
+    ended = reached.where(~F.col("open") & (F.col("taken") == F.length("path")))
 
     def word(path: str):
         inner = F.expr(f"substring({path}, 2, length({path}) - 2)")
