@@ -100,7 +100,7 @@ def _encoded(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return encode
 
 
-def _joined(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _joined(vocabulary, row_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Join the turns of each conversation; they follow each other in order."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def _joined(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                     turn = [ids[ROLE], name, ids[ROLE_END], text, ids[TURN_END]]
                 parts += turn
                 size += sum(map(len, turn))
-                if size >= ROW_TOKENS:
+                if size >= row_tokens:
                     yield row()
                     start, parts, size, edges = start + size, [], 0, []
         if parts:
@@ -145,11 +145,11 @@ def _joined(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return join
 
 
-def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
+def format_conversations(turns: DataFrame, tokenizer: str, row_tokens: int = ROW_TOKENS) -> DataFrame:
     """Token ids and loss masks of all conversations in ``turns`` (conv_id, turn, role, text).
 
-    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file. Returns rows
-    of conv_id, start (tokens of the conversation in earlier rows), token_ids
+    ``tokenizer`` is the path of a byte-level BPE tokenizer's JSON file. A row ends with
+    the turn that brings it to ``row_tokens``. Returns rows of conv_id, start (tokens of the conversation in earlier rows), token_ids
     (little-endian unsigned 32-bit integers) and loss_mask (a byte for each token).
     A conversation's rows follow each other in one partition.
     """
@@ -159,7 +159,7 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     own = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
     encoded = own.mapInArrow(_encoded(vocabulary), ENCODED)
     ordered = encoded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "tokens")
-    return ordered.mapInArrow(_joined(vocabulary), FORMATTED)
+    return ordered.mapInArrow(_joined(vocabulary, row_tokens), FORMATTED)
 
 
 def turns_of(template: Template, ids: np.ndarray) -> Iterator[tuple[str, str, int, int]]:
