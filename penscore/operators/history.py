@@ -122,21 +122,25 @@ def reconcile(history: DataFrame, obs: DataFrame) -> DataFrame:
 def assign_ids(df: DataFrame, base: int | Column, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give every row a distinct ``id`` above ``base``, ascending along ``key`` then ``order``.
 
-    Two phases, so no window spans the whole table: rows are counted per key,
-    the (small) table of counts is turned into offsets, and each key's rows are
-    numbered within the key.
+    The rows are written once in range parts of about equal size. Each part is numbered
+    on its own, behind all rows of the parts before it, so that only one row per part is
+    ordered as a whole.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        *key,
-        (F.sum("_n").over(Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_off"),
+    from penscore.sources.stores import materialize
+
+    places = [*key, *order]
+    parts = materialize(df.repartitionByRange(*places).withColumn("_part", F.spark_partition_id()), "rows_in_order")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
     base_col = base if isinstance(base, Column) else F.lit(int(base))
-    rn = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    rn = F.row_number().over(Window.partitionBy("_part").orderBy(*places))
+    # One row per part, and never more parts than shuffle partitions.
     return (
-        df.join(offsets, list(key))
+        parts.join(F.broadcast(offsets), "_part")
         .withColumn("id", (base_col + F.col("_off") + rn).cast(LongType()))
-        .drop("_off")
+        .drop("_off", "_part")
     )
 
 

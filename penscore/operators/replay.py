@@ -174,25 +174,20 @@ def _from_first_new_cutoff(running: DataFrame, bounds: DataFrame) -> DataFrame:
     return last.where(F.col("_new_k") <= F.col("cutoff_count")).withColumn("k", F.col("_new_k"))
 
 
-def scores_as_of(
-    obs: DataFrame,
-    period: timedelta | int = HOUR,
-    include_tail: bool = False,
-    top_quantile: Column | float | None = None,
-    keep_std: bool = False,
-    bounds: DataFrame | None = None,
-) -> DataFrame:
-    """Writer scores at every cutoff where the writer gained rows since the previous one.
+KNOWN_MOMENTS = "metrics_id int, writer_id long, _n long, _mean double, _sum double, _m2 double, _orders long, _last timestamp_ntz"
 
-    Equals scoring each prefix separately and keeping writers whose prefix
-    grew. Per bucket the count, mean and centred second moment are computed
-    by Spark, then merged along the cutoffs.
-    """
-    buckets = bucket_observations(obs, period, include_tail, bounds)
-    m = _bucket_moments(buckets)
-    staged = running_moments(m, ["metrics_id", "writer_id"], "k")
-    if bounds is not None and "finished" in bounds.columns:
-        staged = _from_first_new_cutoff(staged, bounds)
+
+def _running(buckets: DataFrame, bounds: DataFrame | None, known: DataFrame | None) -> DataFrame:
+    moments = _bucket_moments(buckets)
+    if known is not None:
+        # What earlier runs counted stands before the first new cutoff.
+        grid = F.broadcast(bounds.select("metrics_id", "first_observation", F.col("finished").alias("k")))
+        moments = moments.unionByName(known.join(grid, "metrics_id"))
+        moments = moments.withColumn("k", F.when(F.col("k") > 0, F.col("k")).otherwise(0))
+    return running_moments(moments, ["metrics_id", "writer_id"], "k")
+
+
+def _finished_scores(staged: DataFrame, period: timedelta | int, top_quantile: Column | float | None, keep_std: bool) -> DataFrame:
     mean, sd = merged_statistics()
     tq = F.lit(DEFAULT_TOP_QUANTILE) if top_quantile is None else (
         top_quantile if isinstance(top_quantile, Column) else F.lit(float(top_quantile))
@@ -212,6 +207,63 @@ def scores_as_of(
     return out if keep_std else out.drop("metrics_value_std")
 
 
+def scores_as_of(
+    obs: DataFrame,
+    period: timedelta | int = HOUR,
+    include_tail: bool = False,
+    top_quantile: Column | float | None = None,
+    keep_std: bool = False,
+    bounds: DataFrame | None = None,
+) -> DataFrame:
+    """Writer scores at every cutoff where the writer gained rows since the previous one.
+
+    Equals scoring each prefix separately and keeping writers whose prefix
+    grew. Per bucket the count, mean and centred second moment are computed
+    by Spark, then merged along the cutoffs.
+    """
+    staged = _running(bucket_observations(obs, period, include_tail, bounds), bounds, None)
+    if bounds is not None and "finished" in bounds.columns:
+        staged = _from_first_new_cutoff(staged, bounds)
+    return _finished_scores(staged, period, top_quantile, keep_std)
+
+
+def continued_scores(
+    new: DataFrame, known: DataFrame, bounds: DataFrame, period: timedelta | int, top_quantile: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Scores at the cutoffs not handled before, from new observations and ``known`` moments.
+
+    ``known`` (columns of ``KNOWN_MOMENTS``) sums up what each writer had at the last
+    finished cutoff. Returns the scores and the moments at the new last cutoff.
+    """
+    from penscore.sources.stores import materialize
+
+    staged = materialize(_running(bucket_observations(new, period, bounds=bounds), bounds, known), "running_moments")
+    n = F.col("_tot").cast(DoubleType())
+    latest = F.max(F.struct("k", "_tot", "_shift", "_t1", "_t2", "_value_sum", "_count", "_date_seen")).alias("l")
+    moments = staged.groupBy("metrics_id", "writer_id").agg(latest).select("metrics_id", "writer_id", "l.*").select(
+        "metrics_id", "writer_id", F.col("_tot").alias("_n"), F.when(n > 0, F.col("_shift") + F.col("_t1") / n).alias("_mean"),
+        F.col("_value_sum").alias("_sum"),
+        F.when(n > 0, F.greatest(F.col("_t2") - F.col("_t1") * F.col("_t1") / n, F.lit(0.0))).alias("_m2"),
+        F.col("_count").alias("_orders"), F.col("_date_seen").alias("_last"),
+    )
+    return _finished_scores(_from_first_new_cutoff(staged, bounds), period, top_quantile, False), moments
+
+
+def scores_of_moments(moments: DataFrame) -> DataFrame:
+    """Writer scores from the moments of all of their observations, as a summary needs them."""
+    from penscore.operators.scoring import finish_scores
+
+    n = F.col("_n").cast(DoubleType())
+    return finish_scores(
+        moments.select(
+            "metrics_id", "writer_id", F.when(n > 0, F.col("_sum") / n).alias("metrics_value"),
+            F.col("_orders").alias("observation_count"), F.when(n > 1, F.sqrt(F.col("_m2") / (n - 1))).alias("metrics_value_std"),
+            F.col("_last").alias("date_observation"),
+        ),
+        keep_std=True,
+    )
+
+
 def scores_at_time(obs: DataFrame, as_of, writer_scores_fn=None) -> DataFrame:
     """Scores from rows dated strictly before ``as_of`` (rows without a date excluded)."""
     from penscore.functions.columns import ts_lit

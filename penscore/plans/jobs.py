@@ -18,7 +18,17 @@ from penscore.functions.columns import micros_between, period_micros, ts_lit
 from penscore.operators import history as H
 from penscore.operators.observations import all_observations
 from penscore.operators.peers import PeerTiers
-from penscore.operators.replay import HOUR, cutoff_time, final_cutoff_scores, replay_bounds, scores_as_of
+from penscore.operators.replay import (
+    HOUR,
+    KNOWN_MOMENTS,
+    bucket_observations,
+    continued_scores,
+    cutoff_time,
+    final_cutoff_scores,
+    replay_bounds,
+    scores_as_of,
+    scores_of_moments,
+)
 from penscore.operators.scoring import metric_summary, require_observation_columns, writer_scores
 from penscore.sources.current import CurrentScores
 from penscore.sources.stores import HistoryStore, SummaryStore, materialize
@@ -31,23 +41,20 @@ from penscore.spec import (
     DEFAULT_DATE_START,
     FINE_RATE,
     HISTORY_COLUMNS,
+    OBSERVATION_COLUMNS,
     PLAGIARISM_RATE,
     REASSIGN_RATE,
     SCORE_COLUMNS,
 )
 
 ALL_METRICS = (CUSTOMER_RATING, REASSIGN_RATE, CANCEL_RATE, PLAGIARISM_RATE, FINE_RATE)
-# Writers are numbered within blocks of this many consecutive writer ids, so
-# no numbering window holds more rows than this, whatever the data size.
-ID_BLOCK = 65_536
+# Observations that no cutoff has counted yet.
+WAITING = "metrics_id int, order_id long, writer_id long, date_observation timestamp_ntz, metrics_value double"
 
 
 def number_new_rows(rows: DataFrame, base: int, by_cutoff: bool = False) -> DataFrame:
     """Ids above ``base`` in (metric, [cutoff,] writer) order, assigned in parallel."""
-    if by_cutoff:
-        return H.assign_ids(rows, base, key=["metrics_id", "k"], order=["writer_id"])
-    blocked = rows.withColumn("_block", F.floor(F.col("writer_id") / F.lit(ID_BLOCK)))
-    return H.assign_ids(blocked, base, key=["metrics_id", "_block"], order=["writer_id"]).drop("_block")
+    return H.assign_ids(rows, base, key=["metrics_id", "k"] if by_cutoff else ["metrics_id"], order=["writer_id"])
 
 
 def min_obs_column(min_obs_count: int | Mapping[int, int]) -> int | Column:
@@ -168,3 +175,47 @@ def backfill(
         final = final_cutoff_scores(obs, period, grid)
         summaries.upsert(metric_summary(final, min_obs_column(min_obs_count), names=names, threshold=threshold))
     return appended
+
+
+def backfill_new(
+    new: DataFrame,
+    history: HistoryStore,
+    summaries: SummaryStore,
+    period: timedelta | int = HOUR,
+    min_obs_count: int | Mapping[int, int] = BACKFILL_MIN_OBS_COUNT,
+    names: Mapping[int, str] | None = None,
+    threshold: float = BAN_THRESHOLD,
+    top_quantile: float | None = None,
+) -> DataFrame:
+    """The recurring backfill from observations that no earlier run has seen.
+
+    Equals ``backfill`` over all observations, but reads only ``new`` ones. Every run
+    leaves, beside its rows, each writer's moments at the last finished cutoff and the
+    observations dated after it. The next run starts from these, so its cost follows
+    the new rows and the number of writers, not the length of the past. An observation
+    must be given once. To continue a history, all of its backfills have to be runs of
+    this function; a first run takes all observations.
+
+    Observations that were replaced since can't be taken back: correct them with
+    ``backfill`` on a new history. Returns the rows appended by this run.
+    """
+    require_observation_columns(new)
+    columns = ["metrics_id", *OBSERVATION_COLUMNS]
+    waiting = history.state("waiting", WAITING)
+    seen = materialize(new.where("date_observation is not null").select(*columns).unionByName(waiting), "new_observations")
+    grid = materialize(replay_bounds(seen, period, progress=history.progress()), "backfill_grid")
+    known = history.state("moments", KNOWN_MOMENTS)
+    mine = known.join(grid.select("metrics_id"), "metrics_id", "left_semi")
+    scores, moments = continued_scores(seen, mine, grid, period, top_quantile)
+    moments = materialize(moments, "writer_moments")
+    kept = materialize(H.fold_changes(scores, H.latest_scores(history.read()), order="k"), "kept_scores")
+    numbered = number_new_rows(kept, history.max_id(), by_cutoff=True)
+    last = F.greatest("cutoff_count", "finished")
+    progress = grid.select("metrics_id", F.col("first_observation").alias("origin"), cutoff_time(last, period).alias("finished_at"))
+    later = bucket_observations(seen, period, bounds=grid).where("k is null").select(*columns)
+    untouched = known.join(grid.select("metrics_id"), "metrics_id", "left_anti")
+    appended = history.append(
+        numbered.select(*HISTORY_COLUMNS, "as_of"), progress, {"moments": moments.unionByName(untouched), "waiting": later}
+    )
+    summaries.upsert(metric_summary(scores_of_moments(moments), min_obs_column(min_obs_count), names=names, threshold=threshold))
+    return appended

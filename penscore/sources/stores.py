@@ -146,11 +146,20 @@ class HistoryStore:
         found = self.spark.read.schema(PROGRESS_SCHEMA).parquet(*paths)
         return found.groupBy("metrics_id").agg(F.min("origin").alias("origin"), F.max("finished_at").alias("finished_at"))
 
-    def append(self, rows: DataFrame, progress: DataFrame | None = None) -> DataFrame:
+    def state(self, name: str, schema: str) -> DataFrame:
+        """What the last run that published a state of this name left for the next one."""
+        found = self._fs.matching(f"{self.path}/run=*/_{name}-*")
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(max(found, key=lambda path: int(path.rsplit("-", 1)[1])))
+
+    def append(
+        self, rows: DataFrame, progress: DataFrame | None = None, states: dict[str, DataFrame] | None = None
+    ) -> DataFrame:
         """Publish ``rows`` (history columns plus optional ``as_of``) as one run.
 
-        ``progress`` (see ``progress()``) is published in the same step, also
-        when there are no rows.
+        ``progress`` (see ``progress()``) and ``states`` (see ``state()``) are
+        published in the same step, also when there are no rows.
 
         Returns the published rows as read back from the store; an empty input
         publishes nothing and returns an empty frame.
@@ -164,6 +173,9 @@ class HistoryStore:
         appended = self._fs.has_parquet_files(staging)
         if progress is not None:
             progress.write.parquet(f"{staging}/_progress")
+            for name, frame in (states or {}).items():
+                number = 1 + len(self._fs.matching(f"{self.path}/run=*/_{name}-*"))
+                frame.write.parquet(f"{staging}/_{name}-{number}")
         elif not appended:
             self._fs.delete(staging)
         if appended or progress is not None:

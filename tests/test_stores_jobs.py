@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,36 @@ def test_backfill_goes_on_after_refreshes_and_takes_in_late_rows(spark, folder):
     assert run(more, history, summaries) == []
 
 
+def test_backfill_from_new_rows_equals_one_over_all_rows(spark, folder):
+    """Made-up observations in three deliveries, some of them late; the whole past is read only by the other job."""
+    draw = random.Random(8)
+    rows = [
+        (draw.choice([3, 5]), k, draw.randrange(6), at("00:00") + timedelta(minutes=draw.randrange(3000)), draw.choice([0.0, 1.0, 2.5]))
+        for k in range(240)
+    ]
+    rows.append((3, 999, 1, None, 1.0))
+    deliveries = [[], [], []]
+    for row in rows:
+        late = draw.random() < 0.2
+        deliveries[min(2, (row[3] is not None and row[3] > at("20:00")) + late)].append(row)
+    whole, new = ((HistoryStore(spark, f"{folder}/{n}/h"), SummaryStore(spark, f"{folder}/{n}/s")) for n in "ab")
+
+    def found(added):
+        return sorted(
+            (r.metrics_id, r.writer_id, r.as_of, r.observation_count, r.date_observation, round(r.metrics_value, 9), round(r.std_error or 0, 9))
+            for r in added.collect()
+        )
+
+    seen = []
+    for delivery in deliveries:
+        seen += delivery
+        want = found(jobs.backfill(None, *whole, obs=tagged(spark, seen), min_obs_count=1))
+        assert found(jobs.backfill_new(tagged(spark, delivery), *new, min_obs_count=1)) == want
+        summaries = [sorted((r.metrics_id, r.median, round(r.mean_std, 9)) for r in s.read().collect()) for _, s in (whole, new)]
+        assert summaries[0] == summaries[1]
+    assert jobs.backfill_new(tagged(spark, []), *new).count() == 0
+
+
 def test_empty_writer_list_means_no_list(spark, small_dir):
     t = Tables(spark, small_dir)
     nobody = spark.createDataFrame([], "writer_id long")
