@@ -81,11 +81,32 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     of recomputing the joins), and the read-back carries size statistics for
     the optimizer.
     """
-    from penscore.session import scratch_path
+    return Scratch(df.sparkSession).keep(df, purpose)
 
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+class Scratch:
+    """Intermediate tables of one job, which it can delete when nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` as ``materialize`` does."""
+        from penscore.session import scratch_path
+
+        path = scratch_path(self.spark, purpose)
+        df.write.parquet(path)
+        table = self.spark.read.parquet(path)
+        self._paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote. Frames that still read them fail afterwards."""
+        for table, path in self._paths:
+            if any(table is t for t in tables):
+                FileSystem(self.spark, path).delete(path)
+        self._paths = [(table, path) for table, path in self._paths if not any(table is t for t in tables)]
 
 
 def _as_frame(spark: SparkSession, base: str | DataFrame | None, schema: StructType) -> DataFrame | None:
