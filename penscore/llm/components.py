@@ -4,7 +4,8 @@ Alternates two steps until the edges stop changing: every node points its larger
 neighbours at its least neighbour, then every node points its smaller neighbours
 and itself there. Each step is a grouped minimum and a join, so neither a
 component nor a node's neighbours are ever gathered in one place. The result of
-each round is written to the shared checkpoint folder, which cuts the lineage.
+each round is written to the shared checkpoint folder, which cuts the lineage, and
+deleted after the next one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penscore.sources.stores import materialize
+from penscore.sources.stores import Scratch
 
 
 def _point_at_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -31,9 +32,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Self links and repeated links change nothing. Rows with a null end are left out.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    state = None
+    scratch, written, state = Scratch(edges.sparkSession), None, None
     while True:
-        edges = materialize(edges, "component_edges")
+        edges = scratch.keep(edges, "component_edges")
+        if written is not None:
+            scratch.drop(written)
+        written = edges
         row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(row) == state or not row[0]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

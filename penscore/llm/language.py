@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from penscore.llm import recurrent
 from penscore.llm.blocks import bound_batches, text_bytes
@@ -148,7 +149,10 @@ def score_texts(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, win
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every row: id, lang_pred, score and whether the text has a letter."""
+    """Predict the language of every row: id, lang_pred, score and whether the text has a letter.
+
+    The id may have any type. A struct of all columns brings whole rows back without a join.
+    """
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -174,5 +178,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
                 names=["id", "lang_pred", "score", "has_letter"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(predict, "id long, lang_pred string, score double, has_letter boolean")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = StructType([StructField("id", rows.schema["id"].dataType)])
+    schema = schema.add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
+    return rows.mapInArrow(predict, schema)

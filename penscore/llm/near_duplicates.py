@@ -12,11 +12,16 @@ the registers of a union are the larger of each pair.
    end here.
 4. The remaining pairs are confirmed on the full shingle sets.
 
-A band that very many classes share is not expanded into all pairs. Its classes
-are first compared with one pivot and the confirmed links joined into components.
-Only pairs between different components still matter, because documents are
-grouped by reachability. After two such rounds every one of
-them is compared, so no link between components is lost.
+A band that very many classes share is not expanded into all pairs. Every member
+of a band is compared with its pivot, the member that shares most with others, and
+the confirmed links are joined into components. Only pairs between different
+components still matter, because documents are grouped by reachability. Bands with
+few such pairs are expanded. In the others, members are compared by how they differ
+from the pivot. The sets of two members differ exactly where these differences
+differ, and one of the two members is not linked with the pivot. So their differences
+from it must have many shingles in common if they are linked. Both are put in one
+order, and only pairs that share a shingle early enough for that are candidates. This
+loses no link: it is prefix filtering, applied to differences instead of sets.
 
 With 64 bands of 8 registers a pair at similarity 0.8 shares a band with
 probability 0.99999, and at 0.85 with 1 - 1e-9.
@@ -41,7 +46,7 @@ from pyspark.sql import functions as F
 from penscore.llm.blocks import blocks, bound_batches
 from penscore.llm.components import connected_components
 from penscore.llm.shingles import mixed, shingle_sets
-from penscore.sources.stores import materialize
+from penscore.sources.stores import Scratch, materialize
 
 BANDS, BAND_REGISTERS = 64, 8
 REGISTERS = BANDS * BAND_REGISTERS
@@ -49,8 +54,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 # within 16 bits for sets of up to about 1e20 members and cost almost no accuracy.
 BASE, RATE = 1.001, 20.0
 TOP = 65535
-# Rounds in which bands are compared with a pivot before all open pairs are.
-PIVOT_ROUNDS = 2
+# Bands with more open pairs than this for each member are compared by differences.
+PAIRS_PER_MEMBER = 16
 
 SKETCH_SCHEMA = "id long, n_shingles long, set_hash binary, registers binary"
 
@@ -151,50 +156,104 @@ def _estimate(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFra
     )
 
 
+def _text_sets(texts: set[str], width: int) -> dict[str, np.ndarray]:
+    """The shingle set of each text. Texts recur in many pairs; each set is made once."""
+    ordered = sorted(texts)
+    return dict(zip(ordered, (s for _, _, data, offsets in blocks(pa.array(ordered, pa.string())) for s in shingle_sets(data, offsets, width))))
+
+
+def _with_texts(pairs: DataFrame, docs: DataFrame, *ends: str) -> DataFrame:
+    for end in ends:
+        pairs = pairs.join(docs.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return pairs
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full sets have 100 * common >= percent * united members."""
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
-        texts, out = sorted({*x, *y}), []
-        # Texts recur in many pairs; each set is made once.
-        sets = dict(zip(texts, (s for _, _, data, offsets in blocks(pa.array(texts)) for s in shingle_sets(data, offsets, width))))
+        sets, out = _text_sets({*x, *y}, width), []
         for first, second in zip(x, y):
             a, b = sets[first], sets[second]
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(out, dtype=bool)
 
-    first = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    second = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").where(linked("text_a", "text_b")).select("a", "b")
+    return _with_texts(pairs, docs, "a", "b").where(linked("text_a", "text_b")).select("a", "b")
 
 
-def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pair the members of each band with one pivot of another component."""
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    pivots = (
-        placed.groupBy("band")
-        .agg(
-            F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min(F.struct(order.alias("order"), "id", "component")).alias("pivot"),
-        )
-        .where("least < most")
-        .select("band", F.col("pivot.id").alias("pivot_id"), F.col("pivot.component").alias("pivot_component"))
+def _pivots(members: DataFrame) -> DataFrame:
+    """The pivot of each band: the member whose bands have most members in all, or the least id of several."""
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    crowd = members.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("crowd"))
+    return (
+        members.join(crowd, "id").groupBy("band")
+        .agg(F.min(F.struct((-F.col("crowd")).alias("order"), "id")).alias("first"))
+        .select("band", F.col("first.id").alias("pivot"))
     )
-    ends = F.least("id", "pivot_id").alias("a"), F.greatest("id", "pivot_id").alias("b")
-    return placed.join(pivots, "band").where("component <> pivot_component").select(*ends).distinct()
 
 
-def _open_pairs(placed: DataFrame) -> DataFrame:
+def _expanded(placed: DataFrame) -> DataFrame:
     """All pairs that share a band and lie in different components."""
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    left = placed.join(split.where("least < most").select("band"), "band")
-    a = left.select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
-    b = left.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
+    a = placed.select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
+    b = placed.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
     return a.join(b, "band").where("a < b and component_a <> component_b").select("a", "b").distinct()
 
 
+def differences(members: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray]:
+    """How a set differs from a pivot's set, as far as linked sets must agree on it.
+
+    Returns the number of differing members, two prefix lengths and the differing
+    members up to the longer of the two: first those the pivot lacks, then those only it
+    has. Two linked sets, the second not linked with the pivot, share a member of the
+    first one's first prefix and the second one's second prefix.
+    """
+    own = np.setdiff1d(members, pivot, assume_unique=True)
+    both = np.concatenate([own, np.setdiff1d(pivot, members, assume_unique=True)])
+    n = len(both)
+    # Linked sets x and y differ in at most (100 - percent) / (100 + percent) of |x| + |y| members.
+    shared = -((-n * (100 + percent) - (100 - percent) * (len(pivot) - len(members))) // (2 * (100 + percent)))
+    first = n - max(1, shared) + 1
+    second = min(n, len(members) * (100 - percent) // percent + 1)
+    return n, first, second, both[: max(first, second)]
+
+
+def _differing(placed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of different components whose differences from the pivot allow a link.
+
+    placed: (id, component, pivot, apart), where ``apart`` tells that the pivot lies in
+    another component.
+    """
+
+    @F.pandas_udf("n long, differing long, first long, second long, member array<long>")
+    def compared(x: pd.Series, y: pd.Series) -> pd.DataFrame:
+        sets = _text_sets({*x, *y}, width)
+        rows = [(len(sets[a]), *differences(sets[a], sets[b], percent)) for a, b in zip(x, y)]
+        out = pd.DataFrame(rows, columns=["n", "differing", "first", "second", "member"])
+        out["member"] = [m.view(np.int64) for m in out["member"]]
+        return out
+
+    found = _with_texts(placed, docs, "id", "pivot").select("id", "component", "pivot", "apart", compared("text_id", "text_pivot").alias("d"))
+    scratch = Scratch(docs.sparkSession)
+    found = scratch.keep(
+        found.select("id", "component", "pivot", "apart", "d.*")
+        .select("*", F.posexplode("member").alias("place", "shingle")).drop("member"),
+        "differences",
+    )
+    x, y = found.where("place < first").alias("x"), found.where("apart and place < second").alias("y")
+    # What two differences can still share from this place on, against what a link needs.
+    left = F.least(F.expr("x.differing - x.place"), F.expr("y.differing - y.place"))
+    needed = F.expr(f"(x.differing + y.differing) * {100 + percent} - (x.n + y.n) * {100 - percent}")
+    same = F.expr("x.pivot = y.pivot and x.shingle = y.shingle and x.component <> y.component")
+    pairs = x.join(y, same & (left * (2 * (100 + percent)) >= needed)).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    )
+    pairs = materialize(pairs.distinct(), "differing_pairs")
+    scratch.drop(found)
+    return pairs
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -218,38 +277,48 @@ def near_duplicates(
     )
     banded = classes.select("id", F.explode(band).alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = materialize(banded.join(shared.select("band"), "band"), "shared_bands")
-
-    component = members.select("id").distinct().withColumn("component", F.col("id"))
-    links = tested = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        placed = materialize(members.join(component, "id"), "placed_bands")
-        per_band = placed.groupBy("band", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        open_pairs = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
-        left = per_band.groupBy("band").agg(open_pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
-        if not left:
-            break
-        last = turn == PIVOT_ROUNDS or (turn > 0 and left <= 2 * placed.count())
-        pairs = _open_pairs(placed) if last else _pivot_pairs(placed, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "candidate_pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        likely = materialize(_estimate(pairs, classes, percent / 100), "likely_pairs")
+    scratch = Scratch(docs.sparkSession)
+    members = scratch.keep(banded.join(shared.select("band"), "band"), "shared_bands")
+    placed = scratch.keep(members.join(_pivots(members), "band"), "placed_bands")
+    scratch.drop(members)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        likely = scratch.keep(_estimate(pairs, classes, percent / 100), "likely_pairs")
         found = materialize(_confirm(likely, texts, width, percent), "links")
-        links = found if links is None else links.union(found)
-        component = (
-            members.select("id").distinct().join(connected_components(links), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component"))
-        )
-        if last:
-            break
+        scratch.drop(likely)
+        return found
+
+    def components(links: DataFrame) -> DataFrame:
+        found = placed.select("id").distinct().join(connected_components(links), "id", "left")
+        return scratch.keep(found.select("id", F.coalesce("component", "id").alias("component")), "components")
+
+    ends = F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")
+    tested = scratch.keep(placed.where("id <> pivot").select(*ends).distinct(), "pivot_pairs")
+    links = confirmed(tested)
+    component = components(links)
+
+    both = placed.join(component, "id").join(component.select(F.col("id").alias("pivot"), F.col("component").alias("home")), "pivot")
+    both = scratch.keep(both.select("band", "id", "component", "pivot", F.expr("component <> home").alias("apart")), "open_bands")
+    n = F.col("n").cast("double")
+    bands = both.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.sum(n).alias("size"), ((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("pairs")
+    ).where("pairs > 0")
+    bands = scratch.keep(bands.select("band", (F.col("pairs") > F.col("size") * PAIRS_PER_MEMBER).alias("crowded")), "open_sizes")
+    few = _expanded(both.join(bands.where("not crowded"), "band"))
+    many = both.join(bands.where("crowded"), "band").where("id <> pivot").select("id", "component", "pivot", "apart").distinct()
+    rest = few.union(_differing(many, texts, width, percent)).distinct().join(tested, ["a", "b"], "left_anti")
+    rest = scratch.keep(rest, "candidate_pairs")
+    scratch.drop(tested, both, bands)
+    links = links.union(confirmed(rest))
+    scratch.drop(rest, component)
+    component = components(links)
 
     moved = component.where("component <> id").withColumnRenamed("id", "class_id")
     target = materialize(
         sets.join(moved, "class_id", "left").select("set_hash", F.coalesce("component", "class_id").alias("component")),
         "set_components",
     )
+    scratch.drop(placed, component)
     out = every.select("id", "n_shingles", "set_hash").join(target, "set_hash", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return out.select("id", "n_shingles", own.alias("component_id"), (F.col("id") == own).alias("kept"))

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from penscore.llm import digest_index, language, mixing, near_duplicates, packing
 from penscore.session import scratch_path
-from penscore.sources.stores import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents written in some language: those without any letter go."""
-    found = language.identify(docs, language.fit(docs))
-    rejected = found.where(~F.col("has_letter")).select(F.col("id").alias("rejected_id"))
-    rejected = materialize(rejected, "rejected_documents")
-    return docs.join(rejected, docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    """The documents written in some language, each with its language.
+
+    Texts without any letter go. A missing ``lang`` is filled with the predicted one, and
+    stays null if no document names a language to learn from.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = language.identify(rows, language.fit(docs), id_col="row").where("has_letter")
+    named = F.coalesce("id.lang", F.nullif("lang_pred", F.lit(language.UNNAMED)))
+    return found.select(*(named.alias(c) if c == "lang" else F.col("id")[c].alias(c) for c in docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,10 +29,17 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies (five-word shingles, 80 % alike)."""
-    found = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    dropped = found.where("not kept").select(F.col("id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    """One document of each group of near copies (five-word shingles, 80 % alike).
+
+    Rows are told apart by id and text together, so missing or repeated ids lose no
+    document.
+    """
+    row_hash = F.xxhash64("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs.select(row_hash.alias("doc_id"), "text"), width=5, percent=80)
+    dropped = found.where("not kept").select(F.col("id").alias("dropped"))
+    return docs.select(F.struct("*").alias("row"), row_hash.alias("row_hash")).join(
+        dropped, F.col("row_hash") == F.col("dropped"), "left_anti"
+    ).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

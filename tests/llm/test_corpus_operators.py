@@ -25,6 +25,7 @@ from penscore.llm import (
     quality,
     repeated_passages,
     sampling,
+    stages,
     toxicity,
 )
 from penscore.llm.components import connected_components
@@ -80,25 +81,80 @@ def test_exact_copies_keep_the_largest_id_and_later_batches_add_only_new_texts(s
     assert rest.columns == docs.columns and rest.count() == stored
 
 
-def test_near_copies_match_all_pairs(docs, texts, none):
-    def members(t):
-        w = WORD.findall((t or "").lower())
-        return set(zip(w, w[1:])) if len(w) > 1 else set(w)
+def shingles(text, width):
+    w = WORD.findall((text or "").lower())
+    return set(zip(*(w[k:] for k in range(width)))) if len(w) >= width else {tuple(w)} - {()}
+
 
-    sets = [members(t) for t in texts]
+def groups_of_near_copies(texts, width):
+    """Least index reachable from each text over all pairs that are 80 % alike, and the set sizes."""
+    sets = [shingles(t, width) for t in texts]
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
+    return [(g, len(s)) for g, s in zip(group, sets)]
+
+
+def test_near_copies_match_all_pairs(docs, texts, none):
     found = {r["id"]: r for r in near_duplicates.near_duplicates(docs, width=2).collect()}
-    assert [(found[i * 7]["component_id"], found[i * 7]["n_shingles"]) for i in range(len(sets))] == [
-        (g * 7, len(s)) for g, s in zip(group, sets)
-    ]
+    got = [(found[i * 7]["component_id"] // 7, found[i * 7]["n_shingles"]) for i in range(len(texts))]
+    assert got == groups_of_near_copies(texts, 2)
     assert near_duplicates.near_duplicates(none, width=2).count() == 0
 
 
+def edited(rng, text, most):
+    """The text with up to ``most`` words replaced from a small pool."""
+    out = text.split()
+    for _ in range(rng.randint(0, most)):
+        out[rng.randrange(len(out))] = rng.choice(("aa", "bb", "cc"))
+    return " ".join(out)
+
+
+@pytest.mark.parametrize("pairs_per_member", (0, 16))
+def test_crowded_bands_lose_no_link(spark, monkeypatch, pairs_per_member):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", pairs_per_member)
+    rng = random.Random(8)
+    bases = [words(rng, 80), words(rng, 120)]
+    many = [edited(rng, bases[i % 2], 9) for i in range(240)]
+    rows = spark.createDataFrame(list(enumerate(many)), "doc_id long, text string")
+    found = {r["id"]: r for r in near_duplicates.near_duplicates(rows).collect()}
+    want = groups_of_near_copies(many, 5)
+    assert [(found[i]["component_id"], found[i]["n_shingles"]) for i in range(len(many))] == want
+    assert 20 < len({g for g, _ in want}) < 230
+
+
+def test_differences_of_linked_sets_meet_in_their_prefixes():
+    rng = np.random.default_rng(3)
+    pivot, met = np.arange(100, dtype=np.uint64), 0
+    sets = [np.unique(np.where(rng.random(100) < rng.uniform(0, 0.3), rng.integers(100, 140, 100), pivot)).astype(np.uint64) for _ in range(300)]
+
+    def linked(a, b):
+        return 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+
+    prefixes = [near_duplicates.differences(s, pivot, 80) for s in sets]
+    for x, (_, first, _, left) in zip(sets, prefixes):
+        for y, (_, _, second, right) in zip(sets, prefixes):
+            if linked(x, y) and not linked(y, pivot) and not np.array_equal(x, pivot):
+                assert np.intersect1d(left[:first], right[:second]).size
+                met += 1
+    assert met > 200
+
+
+def test_links_just_above_the_limit_are_found(spark):
+    rng, rows = random.Random(12), []
+    while len(rows) < 600:
+        text = words(rng, 150)
+        other = edited(rng, text, 5)
+        a, b = shingles(text, 5), shingles(other, 5)
+        if 0.8 <= len(a & b) / len(a | b) <= 0.85:
+            rows += [(len(rows), text), (len(rows) + 1, other)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("kept").count() == 300
+
+
 def test_register_estimate_is_close_to_the_similarity():
     rng = np.random.default_rng(2)
     pool = rng.integers(0, 1 << 63, 1500, dtype=np.uint64)
@@ -306,7 +362,28 @@ def test_pipeline_stages_keep_document_columns(spark, texts):
     lettered = sum(any(c.isalpha() for c in t or "") for t in texts)
     assert left.columns == docs.columns and left.count() == lettered
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    assert corpus_pipeline.STAGES[0][1](spark, unlabelled, "").count() == lettered
+    left = corpus_pipeline.STAGES[0][1](spark, unlabelled, "")
+    assert left.count() == left.where("lang is null").count() == lettered
+
+
+def test_missing_languages_are_predicted(spark):
+    rng = random.Random(2)
+
+    def made_up(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(40))
+
+    rows = [(i, made_up("abcde" if i % 2 else "vwxyz"), None if i > 70 else "ab" if i % 2 else "vw", "s") for i in range(90)]
+    left = stages.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    assert {r.doc_id: r.lang for r in left.collect()} == {i: "ab" if i % 2 else "vw" for i in range(90)}
+
+
+def test_near_copies_go_also_without_usable_ids(spark):
+    rng = random.Random(6)
+    text, other = words(rng, 200), words(rng, 50)
+    rows = [(None, text, 1), (5, text + " end", 2), (5, other, 3), (None, None, 4), (7, "", 5)]
+    left = stages.distinct_content(spark, spark.createDataFrame(rows, "doc_id long, text string, dropped long"), "")
+    kept = {r.dropped for r in left.collect()}
+    assert left.columns == ["doc_id", "text", "dropped"] and kept in ({1, 3, 4, 5}, {2, 3, 4, 5})
 
 
 def test_digest_is_the_plain_sha256(spark):
