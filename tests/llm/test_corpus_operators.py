@@ -128,8 +128,12 @@ def test_crowded_bands_lose_no_link(spark, monkeypatch, pairs_per_member):
 
 def test_differences_of_linked_sets_meet_in_their_prefixes():
     rng = np.random.default_rng(3)
-    pivot, met = np.arange(100, dtype=np.uint64), 0
-    sets = [np.unique(np.where(rng.random(100) < rng.uniform(0, 0.3), rng.integers(100, 140, 100), pivot)).astype(np.uint64) for _ in range(300)]
+    pivot, met, sets = np.arange(100, dtype=np.uint64), 0, []
+    for _ in range(120):  # runs of replaced members that overlap, and a few replaced at random
+        own, at = pivot.copy(), rng.integers(0, 6)
+        own[at : at + rng.integers(0, 25)] += np.uint64(100)
+        own[rng.integers(0, 100, 3)] = rng.integers(200, 240, 3)
+        sets.append(np.unique(own))
 
     def linked(a, b):
         return 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
