@@ -42,6 +42,19 @@ def move_files(spark, paths, source):
             shutil.copy(f, f"{source}/{os.path.basename(p)}-{os.path.basename(f)}")
 
 
+def backlog(spark, small_dir, tmp_path, *names):
+    """A folder with the named tables, each in 11 files."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in names:
+        Tables(spark, small_dir)[name].repartition(11).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def batches_of(run):
+    return len([p for p in (run / "checkpoint" / "commits").iterdir() if p.name.isdigit()])
+
+
 def as_rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda r: tuple((x is None, 0 if x is None else x) for x in r))
 
@@ -150,3 +163,14 @@ def test_fine_observations_stream_fines_before_orders(spark, small_dir, tmp_path
     )
     cols = ["order_id", "writer_id", "date_observation", "metrics_value", "writer_total", "total_fine_usd"]
     same(as_rows(out, cols), as_rows(batch, cols))
+
+
+def test_change_history_reads_a_backlog_in_few_batches(spark, small_dir, tmp_path, monkeypatch):
+    folder = backlog(spark, small_dir, tmp_path, "work_orders")
+    Tables(spark, small_dir)["score_history"].limit(0).write.parquet(f"{folder}/score_history.parquet")
+    monkeypatch.setattr(S, "scratch_path", lambda spark, purpose: str(tmp_path / purpose))
+    history = S.stream_change_history(spark, folder)
+    assert 1 < batches_of(tmp_path / "stream_change_history") <= S.BACKLOG_BATCHES
+    final = writer_scores(O.cancel_rate(Tables(spark, small_dir)), CANCEL_RATE)
+    cols = ["writer_id", "metrics_value", "observation_count"]
+    same(as_rows(H.latest_scores(history), cols), as_rows(final, cols))
