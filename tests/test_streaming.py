@@ -174,3 +174,14 @@ def test_change_history_reads_a_backlog_in_few_batches(spark, small_dir, tmp_pat
     final = writer_scores(O.cancel_rate(Tables(spark, small_dir)), CANCEL_RATE)
     cols = ["writer_id", "metrics_value", "observation_count"]
     same(as_rows(H.latest_scores(history), cols), as_rows(final, cols))
+
+
+def test_fine_observations_keep_their_state_on_disk(spark, small_dir, tmp_path, monkeypatch):
+    folder = backlog(spark, small_dir, tmp_path, "work_orders", "balance_transactions")
+    monkeypatch.setattr(S, "scratch_path", lambda spark, purpose: str(tmp_path / purpose))
+    out = S.stream_fine_observations(spark, folder)
+    run = tmp_path / "stream_fine_observations"
+    assert 1 < batches_of(run) <= S.BACKLOG_BATCHES
+    assert list(run.glob("checkpoint/state/0/*/*.changelog")) and not list(run.glob("checkpoint/state/0/*/*.delta"))
+    cols = ["order_id", "writer_id", "date_observation", "metrics_value", "writer_total", "total_fine_usd"]
+    same(as_rows(out, cols), as_rows(O.fine_rate(Tables(spark, small_dir)), cols))
