@@ -185,3 +185,12 @@ def test_fine_observations_keep_their_state_on_disk(spark, small_dir, tmp_path,
     assert list(run.glob("checkpoint/state/0/*/*.changelog")) and not list(run.glob("checkpoint/state/0/*/*.delta"))
     cols = ["order_id", "writer_id", "date_observation", "metrics_value", "writer_total", "total_fine_usd"]
     same(as_rows(out, cols), as_rows(O.fine_rate(Tables(spark, small_dir)), cols))
+
+
+def test_rating_observations_read_a_backlog_in_few_batches(spark, small_dir, tmp_path, monkeypatch):
+    folder = backlog(spark, small_dir, tmp_path, "ratings", "users", "user_roles")
+    monkeypatch.setattr(S, "scratch_path", lambda spark, purpose: str(tmp_path / purpose))
+    out = S.stream_customer_rating_observations(spark, folder)
+    assert 1 < batches_of(tmp_path / "stream_customer_rating_observations") <= S.BACKLOG_BATCHES
+    cols = ["order_id", "writer_id", "date_observation", "metrics_value"]
+    same(as_rows(out, cols), as_rows(O.customer_rating(Tables(spark, small_dir)), cols))
