@@ -194,3 +194,11 @@ def test_rating_observations_read_a_backlog_in_few_batches(spark, small_dir, tmp
     assert 1 < batches_of(tmp_path / "stream_customer_rating_observations") <= S.BACKLOG_BATCHES
     cols = ["order_id", "writer_id", "date_observation", "metrics_value"]
     same(as_rows(out, cols), as_rows(O.customer_rating(Tables(spark, small_dir)), cols))
+
+
+def test_cancel_scores_read_a_backlog_in_few_batches(spark, small_dir, tmp_path, monkeypatch):
+    folder = backlog(spark, small_dir, tmp_path, "work_orders")
+    monkeypatch.setattr(S, "scratch_path", lambda spark, purpose: str(tmp_path / purpose))
+    out = S.stream_cancel_rate_scores(spark, folder)
+    assert 1 < batches_of(tmp_path / "stream_cancel_rate_scores") <= S.BACKLOG_BATCHES
+    same(as_rows(out, SCORE_COLUMNS), as_rows(writer_scores(O.cancel_rate(Tables(spark, small_dir)), CANCEL_RATE), SCORE_COLUMNS))
