@@ -65,6 +65,17 @@ def test_fold_measures_drift_from_last_kept(spark):
     assert kept == [(1, 5), (2, 1), (2, 2)]
 
 
+def test_fold_computes_its_scores_once_and_ignores_other_seeds(spark, tmp_path):
+    columns = "metrics_id int, writer_id long, observation_count long, metrics_value double, std_error double, top_quantile double"
+    big = 2**60 + 1
+    rows = [(1, big, 5, 0.5, 0.1, 0.8), (1, 2, 7, 0.5, 0.1, 0.8)]
+    spark.createDataFrame([(*r, 1) for r in rows], columns + ", k long").write.parquet(str(tmp_path / "scores"))
+    seed = spark.createDataFrame([rows[0], (1, None, 7, 0.5, 0.1, 0.8), (None, 2, 7, 0.5, 0.1, 0.8), (2, 2, 7, 0.5, 0.1, 0.8)], columns)
+    kept = H.fold_changes(spark.read.parquet(str(tmp_path / "scores")), seed)
+    assert [tuple(r) for r in kept.collect()] == [(*rows[1], 1)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_assign_ids_unique_ordered_and_above_base(spark):
     df = spark.range(0, 500).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     out = H.assign_ids(df, 1000, key=["g"], order=["v"]).orderBy("g", "v").collect()
