@@ -76,6 +76,14 @@ def test_fold_computes_its_scores_once_and_ignores_other_seeds(spark, tmp_path):
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
 
 
+def test_assign_ids_sorts_rows_only_once(spark):
+    rows = spark.range(5000).selectExpr("cast(id % 3 as int) as g", "id * 7919 % 5003 as v")
+    out = H.assign_ids(rows, 10, key=["g"], order=["v"])
+    assert "row_number" not in out._jdf.queryExecution().optimizedPlan().toString()
+    found = [tuple(r) for r in out.orderBy("id").select("id", "g", "v").collect()]
+    assert [r[0] for r in found] == list(range(11, 5011)) and [r[1:] for r in found] == sorted(r[1:] for r in found)
+
+
 def test_assign_ids_unique_ordered_and_above_base(spark):
     df = spark.range(0, 500).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     out = H.assign_ids(df, 1000, key=["g"], order=["v"]).orderBy("g", "v").collect()
