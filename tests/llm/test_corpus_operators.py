@@ -126,6 +126,14 @@ def test_crowded_bands_lose_no_link(spark, monkeypatch, pairs_per_member):
     assert 20 < len({g for g, _ in want}) < 230
 
 
+def test_bands_of_members_with_many_pairs_in_all_are_crowded(spark):
+    # 20 members share 8 bands: 9.5 pairs for each in a band, 76 in all. Two others share one band.
+    rows = [(band, i, i) for band in range(8) for i in range(20)] + [(8, 50, 50), (8, 51, 51), (9, 60, 60), (9, 61, 60)]
+    placed = spark.createDataFrame(rows, "band long, id long, component long")
+    found = dict(near_duplicates._open_bands(placed).collect())
+    assert found == {**dict.fromkeys(range(8), True), 8: False}
+
+
 def test_differences_of_linked_sets_meet_in_their_prefixes():
     rng = np.random.default_rng(3)
     pivot, met, sets = np.arange(100, dtype=np.uint64), 0, []
