@@ -199,6 +199,21 @@ def test_mix_meets_its_targets_and_keeps_columns(docs, texts, none):
     assert mixing.assign_positions(none).count() == 0 and mixing.mix(none).count() == 0
 
 
+def test_every_stretch_of_training_has_its_share_of_words_by_schedule(spark):
+    rows = [(i, "w " * 10, "a" if i < 1500 else "b" if i < 2000 else "c") for i in range(2400)]
+    plan = mixing.assign_positions(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    # c stops at twice its size. a and b would reach their caps at the same level.
+    assert {r["source"]: round(r["target"]) for r in plan} == {"a": 21000, "b": 7000, "c": 8000}
+    copies = [(c["position"], r["source"], c["words"]) for r in plan for c in r["copies"]]
+    total = sum(n for _, _, n in copies)
+    words = {(part, s): sum(n for p, source, n in copies if source == s and int(p * 5) == part) for part in range(5) for s in "abc"}
+    for part in range(5):
+        assert abs(sum(words[part, s] for s in "abc") / total - 0.2) < 0.005
+    # From the first fifth to the last, a falls from 3.8 to 2.2 against c's 2, and b rises from 0.6 to 1.4.
+    assert abs(words[0, "a"] / words[0, "c"] / (words[4, "a"] / words[4, "c"]) - 3.8 / 2.2) < 0.1
+    assert abs(words[4, "b"] / words[4, "c"] / (words[0, "b"] / words[0, "c"]) - 1.4 / 0.6) < 0.15
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>a</p>" * 30, None, "", "<p>a</p>" * 30, "é" * 5000, "<p>a</p>" * 30, "x\r\n\r\ny"]
     pages = spark.createDataFrame([(9 - i, f"http://e.example/{i} ü\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
