@@ -233,6 +233,18 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert archive.read_archives(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_fingerprints_shuffle_the_texts_once(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "docs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fingerprints.compare_versions(spark.read.parquet(str(tmp_path / "docs")))
+        assert found.collect()
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_fingerprints_count_differing_paragraphs(spark, docs, texts, none):
     plain = [t or "" for t in texts]
     found = {r["id"]: r for r in fingerprints.compare_versions(docs).collect()}
