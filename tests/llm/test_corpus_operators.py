@@ -270,6 +270,16 @@ def test_long_texts_on_one_line_are_compared_by_sentence(spark):
     assert [int(found[c].split(":")[0]) for c in ("fingerprint", "edited_fingerprint")] == [len(own), len(edited)]
 
 
+@pytest.mark.parametrize("shared, own, other", [(0, 0, 0), (5, 3, 2), (9, 40, 50), (20, 200, 150), (0, 900, 7), (50, 500, 500)])
+def test_likeness_is_exact_in_every_table(spark, shared, own, other):
+    a, b = ("\n".join([*map(str, range(shared)), *(f"{name} {k}" for k in range(n))]) for name, n in (("a", own), ("b", other)))
+    pair = spark.createDataFrame([(a, b)], "a string, b string").select(*(fingerprints.digests(F.col(c)).alias(c) for c in "ab"))
+    near = pair.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"))
+    assert near.first()["near"] == pytest.approx(shared / (shared + own + other) if shared + own + other else 1)
+    # Places in a table are constants: worked out for every digest and cell, they cost most of the time.
+    assert not re.search("sqrt|log2", near._jdf.queryExecution().optimizedPlan().toString(), re.IGNORECASE)
+
+
 def test_suffix_array_matches_sorting():
     rng = np.random.default_rng(1)
     for _ in range(200):
