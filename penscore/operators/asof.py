@@ -12,6 +12,7 @@ squares small.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,25 +20,28 @@ from pyspark.sql import functions as F
 
 from penscore.functions.columns import finite_or_null, micros_between, period_micros, safe_std_error, ts_lit
 
-KEYS = ("metrics_id", "writer_id")
 STRETCH = timedelta(days=91)
-SUMS = ("_n", "_s1", "_s2", "_orders")
 
 
 def _stretch(at: Column, length: timedelta) -> Column:
     return F.floor(micros_between(ts_lit("1970-01-01 00:00:00"), at) / F.lit(period_micros(length)))
 
 
-def _terms() -> list[Column]:
-    """One observation's part of the sums."""
-    v = finite_or_null("metrics_value")
-    d = F.coalesce(v - F.col("_shift"), F.lit(0.0))
-    return [v.isNotNull().cast("long").alias("_n"), d.alias("_s1"), (d * d).alias("_s2"), F.col("order_id").isNotNull().cast("long").alias("_orders")]
+def _sums(metric: int | None) -> dict[str, Column]:
+    """Aggregates of observations, of one metric or of all. Rows that are moments add nothing."""
+    def of(c: Column) -> Column:
+        return c if metric is None else F.when(F.col("_metric") == metric, c)
+
+    d = F.col("_d")
+    return {
+        "n": F.count(of(d)), "s1": F.sum(of(d)), "s2": F.sum(of(d * d)), "orders": F.count(of(F.col("_ordered"))),
+        "seen": F.count(of(F.col("_seen"))), "last": F.max(of(F.col("_seen"))),
+    }
 
 
 def scores_at(
     moments: DataFrame, obs: DataFrame, inclusive: bool = False, own_order: str | None = None,
-    stretch: timedelta = STRETCH,
+    stretch: timedelta = STRETCH, metrics: Mapping[int, str] | None = None,
 ) -> DataFrame:
     """Add the score of each row's writer and metric as it stood at the row's ``at``.
 
@@ -46,54 +50,89 @@ def scores_at(
     without a date. ``own_order`` names a column with an order whose observations
     are left out. Adds score_value, score_count, score_std_error and score_date (the
     latest observation, own orders included); all are NULL without observations.
+
+    With ``metrics``, each row gets its writer's scores on all these metrics and needs no
+    metrics_id. They are named by each metric's prefix in ``metrics``, instead of score.
     """
-    middle = obs.groupBy("metrics_id").agg(F.percentile_approx(finite_or_null("metrics_value"), 0.5, 100).alias("_shift"))
+    keys = ["metrics_id", "writer_id"] if metrics is None else ["writer_id"]
+    prefixes = {"score": None} if metrics is None else {prefix: metric for metric, prefix in metrics.items()}
+    sums = [_together(_sums(metric)).alias(prefix) for prefix, metric in prefixes.items()]
+
     # One row per metric.
-    seen = obs.where("writer_id is not null and date_observation is not null").join(F.broadcast(middle), "metrics_id").select(
-        *KEYS, F.col("date_observation").alias("_at"), "order_id", F.coalesce("_shift", F.lit(0.0)).alias("_shift"), "metrics_value"
-    )
-    terms = seen.select(*KEYS, "_at", "order_id", "_shift", *_terms()).withColumn("_stretch", _stretch(F.col("_at"), stretch))
-
-    own = moments.columns
-    asked = moments.withColumn("_row", F.struct(*own)).select(*KEYS, F.col("at").alias("_at"), "_row")
-    asked = asked.withColumn("_stretch", _stretch(F.col("_at"), stretch)).withColumn("_asked", F.lit(0 if not inclusive else 2))
-    both = terms.drop("order_id", "_shift").withColumn("_asked", F.lit(1)).unionByName(asked, allowMissingColumns=True)
-    run = Window.partitionBy(*KEYS, "_stretch").orderBy("_at", "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.max(F.when(F.col("_asked") == 1, F.col("_at")))
-    inside = both.select(
-        *KEYS, "_stretch", "_row", *[F.sum(c).over(run).alias(c) for c in SUMS], latest.over(run).alias("_last"),
-        F.count("_n").over(run).alias("_seen"),
-    ).where("_row is not null")
-
-    # Totals up to every stretch that holds observations; a moment takes the latest one before its own.
-    totals = terms.groupBy(*KEYS, "_stretch").agg(*[F.sum(c).alias(c) for c in SUMS], F.max("_at").alias("_last"), F.count("_n").alias("_seen"))
-    needed = inside.select(*KEYS, "_stretch").distinct().withColumn("_asked", F.lit(True))
-    before = Window.partitionBy(*KEYS).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.join(needed, [*KEYS, "_stretch"], "full").select(
-        *KEYS, "_stretch", "_asked", *[F.sum(c).over(before).alias(f"{c}_before") for c in (*SUMS, "_seen")],
-        F.max("_last").over(before).alias("_last_before"),
-    ).where("_asked")
-    found = inside.join(earlier.drop("_asked"), [*KEYS, "_stretch"], "left").join(F.broadcast(middle), "metrics_id", "left")
-    found = found.select(
-        "_row", "_shift", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_before", F.lit(0))).alias(c) for c in (*SUMS, "_seen")],
-        F.greatest("_last", "_last_before").alias("_last"),
+    middle = obs.groupBy("metrics_id").agg(F.percentile_approx(finite_or_null("metrics_value"), 0.5, 100).alias("_shift"))
+    seen = obs.where("writer_id is not null and date_observation is not null").join(F.broadcast(middle), "metrics_id")
+    terms = seen.select(
+        *keys, F.col("metrics_id").alias("_metric"), "order_id", F.col("date_observation").alias("_at"),
+        F.col("date_observation").alias("_seen"), (finite_or_null("metrics_value") - F.col("_shift")).alias("_d"),
+        F.when(F.col("order_id").isNotNull(), True).alias("_ordered"),
     )
+
+    asked = moments.select(*keys, F.col("at").alias("_at"), F.struct(*moments.columns).alias("_row"))
     if own_order is not None:
-        at = (F.col("_at") <= F.col("at")) if inclusive else (F.col("_at") < F.col("at"))
-        mine = moments.select(*KEYS, "at", F.col(own_order).alias("order_id")).distinct().join(terms, [*KEYS, "order_id"]).where(at)
-        mine = mine.groupBy(*KEYS, "at", "order_id").agg(*[F.sum(c).alias(f"{c}_own") for c in SUMS], F.count("_n").alias("_seen_own"))
-        found = found.select("*", *[F.col(f"_row.{c}").alias(c) for c in (*KEYS, "at")], F.col(f"_row.{own_order}").alias("order_id"))
-        found = found.join(mine, [*KEYS, "at", "order_id"], "left").select(
-            "_row", "_shift", "_last", *[(F.col(c) - F.coalesce(f"{c}_own", F.lit(0))).alias(c) for c in (*SUMS, "_seen")]
+        # Sums of the own order's observations travel with each moment.
+        own = [*keys, "_at", "order_id"]
+        asked = asked.withColumn("order_id", F.col("_row")[own_order])
+        before = (F.col("_seen") <= F.col("_at")) if inclusive else (F.col("_seen") < F.col("_at"))
+        mine = asked.where("order_id is not null").select(*own).repartition(*keys, "order_id").distinct()
+        mine = mine.join(terms.drop("_at"), [*keys, "order_id"]).where(before).groupBy(*own).agg(*sums)
+        asked = asked.join(mine.select(*own, F.struct(*prefixes).alias("_own")), own, "left").drop("order_id")
+    both = terms.drop("order_id").withColumn("_asked", F.lit(1)).unionByName(
+        asked.withColumn("_asked", F.lit(2 if inclusive else 0)), allowMissingColumns=True
+    ).withColumn("_stretch", _stretch(F.col("_at"), stretch))
+    run = Window.partitionBy(*keys, "_stretch").orderBy("_at", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.select(*keys, "_stretch", "_row", *(["_own"] if own_order is not None else []), *[
+        _together({name: c.over(run) for name, c in _sums(metric).items()}).alias(f"_{prefix}") for prefix, metric in prefixes.items()
+    ]).where("_row is not null")
+
+    # Totals of all stretches before each one that holds observations or moments.
+    marks = moments.select(*keys, F.col("at").alias("_at"))
+    totals = terms.drop("order_id").unionByName(marks, allowMissingColumns=True).groupBy(*keys, _stretch(F.col("_at"), stretch).alias("_stretch"))
+    totals = totals.agg(*sums)
+    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(*keys, "_stretch", F.struct(*[
+        _together({name: (F.max if name == "last" else F.sum)(F.col(prefix)[name]).over(before) for name in _sums(None)}).alias(prefix)
+        for prefix in prefixes
+    ]).alias("_before"))
+    found = inside.join(earlier, [*keys, "_stretch"], "left")
+    if metrics is None:
+        found = found.join(F.broadcast(middle.withColumnRenamed("_shift", "_score_shift")), "metrics_id", "left")
+    else:
+        shifts = [F.max(F.when(F.col("metrics_id") == metric, F.col("_shift"))).alias(f"_{prefix}_shift") for prefix, metric in prefixes.items()]
+        found = found.crossJoin(F.broadcast(middle.agg(*shifts)))
+    # One expression for all metrics: written out for each, it is too long for the JVM to compile.
+    parts = F.array(*[
+        F.struct(
+            F.col(f"_{prefix}").alias("inside"), F.col("_before")[prefix].alias("before"), F.col(f"_{prefix}_shift").alias("shift"),
+            *([F.col("_own")[prefix].alias("own")] if own_order is not None else []),
         )
-    n = F.col("_n").cast("double")
-    squares = F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / n, F.lit(0.0))
-    deviation = F.when(F.col("_n") > 1, F.sqrt(squares / (n - 1)))
-    some = F.col("_seen") > 0
-    return found.select(
-        "_row.*",
-        F.when(F.col("_n") > 0, F.coalesce("_shift", F.lit(0.0)) + F.col("_s1") / n).alias("score_value"),
-        F.when(some, F.col("_orders")).cast("long").alias("score_count"),
-        F.when(some, safe_std_error(deviation, F.col("_orders"))).alias("score_std_error"),
-        F.when(some, F.col("_last")).alias("score_date"),
-    )
+        for prefix in prefixes
+    ])
+    scores = F.transform(F.transform(parts, lambda part: _total(part, own_order is not None)), _score)
+    found = found.select("_row", scores.alias("_scores"))
+    return found.select("_row.*", *[
+        F.col("_scores")[k][name].alias(f"{prefix}_{name}") for k, prefix in enumerate(prefixes) for name in ("value", "count", "std_error", "date")
+    ])
+
+
+def _together(columns: dict[str, Column]) -> Column:
+    return F.struct(*[c.alias(name) for name, c in columns.items()])
+
+
+def _total(part: Column, without_own: bool) -> Column:
+    """A score's sums: those inside a stretch and before it, without the own order's."""
+    def total(name: str) -> Column:
+        everything = F.coalesce(part["inside"][name], F.lit(0)) + F.coalesce(part["before"][name], F.lit(0))
+        return everything - F.coalesce(part["own"][name], F.lit(0)) if without_own else everything
+
+    sums = {name: total(name) for name in ("n", "s1", "s2", "orders", "seen")}
+    return _together(sums | {"last": F.greatest(part["inside"]["last"], part["before"]["last"]), "shift": F.coalesce(part["shift"], F.lit(0.0))})
+
+
+def _score(total: Column) -> Column:
+    n, s1, orders, some = total["n"], total["s1"], total["orders"], total["seen"] > 0
+    squares = F.greatest(total["s2"] - s1 * s1 / n, F.lit(0.0))
+    deviation = F.when(n > 1, F.sqrt(squares / (n - 1)))
+    return _together({
+        "value": F.when(n > 0, total["shift"] + s1 / n), "count": F.when(some, orders),
+        "std_error": F.when(some, safe_std_error(deviation, orders)), "date": F.when(some, total["last"]),
+    })

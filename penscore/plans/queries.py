@@ -404,17 +404,12 @@ def order_writer_features(spark, tables_dir):
     """
     t = _tables(spark, tables_dir)
     orders = t["work_orders"].select("order_id", "writer_id", "order_date")
-    metrics = F.explode(F.array(*[F.lit(m) for m in SCORE_PREFIXES])).alias("metrics_id")
-    moments = orders.where("writer_id is not null and order_date is not null").select(
-        metrics, "writer_id", F.col("order_date").alias("at"), F.col("order_id").alias("placed_order")
-    )
-    scored = scores_at(moments, _obs(spark, tables_dir), own_order="placed_order")
-    columns = []
-    for metric, prefix in SCORE_PREFIXES.items():
-        for name in ("value", "count", "std_error"):
-            columns.append(F.max(F.when(F.col("metrics_id") == metric, F.col(f"score_{name}"))).alias(f"{prefix}_{name}"))
-    wide = scored.groupBy(F.col("placed_order").alias("order_id")).agg(*columns)
-    return orders.join(wide, "order_id", "left")
+    # Only orders with a writer and a date have scores.
+    placed = F.col("order_id").isNotNull() & F.col("writer_id").isNotNull() & F.col("order_date").isNotNull()
+    moments = orders.where(placed).withColumn("at", F.col("order_date"))
+    scored = scores_at(moments, _obs(spark, tables_dir), own_order="order_id", metrics=SCORE_PREFIXES)
+    features = [f"{prefix}_{name}" for prefix in SCORE_PREFIXES.values() for name in ("value", "count", "std_error")]
+    return scored.select(*orders.columns, *features).unionByName(orders.where(~placed), allowMissingColumns=True)
 
 
 def dangling_references(spark, tables_dir):

@@ -75,6 +75,16 @@ def test_scores_at_equal_naive_scoring(spark, inclusive):
         spread = statistics.stdev(values) / orders**0.5 if len(values) > 1 and orders else None
         assert close(r.score_std_error, spread)
 
+    # One row may ask for several metrics: the same scores, and repeated rows stay.
+    writers = [(w, k, moment) for _, w, k, moment in moments] * 2
+    asked = spark.createDataFrame(writers, "writer_id long, placed long, at timestamp_ntz")
+    both = scores_at(asked, tagged(spark, rows), inclusive, own_order="placed", stretch=timedelta(days=30), metrics={1: "a", 2: "b"}).collect()
+    assert sorted((r.writer_id, r.placed, r["at"]) for r in both) == sorted(writers)
+    scores = {r.placed: (r.a_value, r.a_count, r.a_std_error, r.a_date, r.b_value, r.b_count, r.b_std_error, r.b_date) for r in both}
+    for r in found:
+        own = scores[r.placed][:4] if r.metrics_id == 1 else scores[r.placed][4:]
+        assert close(own[0], r.score_value) and close(own[2], r.score_std_error) and (own[1], own[3]) == (r.score_count, r.score_date)
+
 
 def test_repaired_history_runs_forward_once(spark):
     rows = [(1, 10, 0.1, None), (2, 10, 0.2, at("01:00")), (3, 10, 0.3, at("02:00")), (4, 20, 0.4, None), (5, 20, 0.5, None)]
